@@ -110,3 +110,20 @@ def preview_staging(staged: DataFrame, n: int = 10) -> DataFrame:
         "customer_name",
         "arrived_at",
     ).limit(n)
+
+
+def raw_deliveries(feeds: Feeds) -> DataFrame:
+    """Order columns of every row of the four order tables, linked or not, with its source."""
+    parts = []
+    for source, name in ((1, "market_wide"), (2, "orders_customers"), (3, "market_orders"), (4, "external_orders")):
+        parts.append(
+            feeds.table(name).select(
+                F.lit(source).cast("int").alias("source"),
+                "order_id",
+                "order_created_date",
+                "order_completion_date",
+                "order_status",
+                "arrived_at",
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)

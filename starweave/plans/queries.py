@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.operators import reports, staging
+from starweave.operators import analytics, reports, staging
 from starweave.plans.star import Star, build_star
 from starweave.session import configure
 from starweave.sources.feeds import read_feeds
@@ -124,3 +124,41 @@ def top_craftsmen_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def status_counts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.status_counts_by_month(_star(spark, source_dir).fact_view())
+
+
+def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_lifetime_summary(_star(spark, source_dir).order_detail())
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_star(spark, source_dir).order_detail())
+
+
+def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.new_customers_by_month(_star(spark, source_dir).order_detail())
+
+
+def rolling_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.rolling_customer_spend(customer_report(spark, source_dir))
+
+
+def category_growth_month_over_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.category_growth_month_over_month(category_monthly_sales(spark, source_dir))
+
+
+def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    configure(spark)
+    return analytics.late_delivery_report(staging.raw_deliveries(read_feeds(spark, source_dir)))
+
+
+def completion_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.completion_time_by_category(_star(spark, source_dir).order_detail())
+
+
+def customer_age_band_spend(spark: SparkSession, source_dir: str) -> DataFrame:
+    star = _star(spark, source_dir)
+    return analytics.customer_age_band_spend(star.priced(), star.customers)
+
+
+def product_co_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.product_co_purchase(_star(spark, source_dir).fact_view())
