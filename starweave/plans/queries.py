@@ -9,12 +9,17 @@ warehouse root (see ``starweave.session.warehouse_root``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starweave.operators import analytics, reports, staging
+from starweave.operators import analytics, history, quality, reports, staging
+from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
 from starweave.plans.star import Star, build_star
-from starweave.session import configure
+from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
+from starweave.session import configure, new_run_dir
 from starweave.sources.feeds import read_feeds
+from starweave.sources.storage import TableStore
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -162,3 +167,95 @@ def customer_age_band_spend(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def product_co_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_co_purchase(_star(spark, source_dir).fact_view())
+
+
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write ``df`` as table ``name`` under a fresh run folder and return the written rows."""
+    store = TableStore(spark, new_run_dir(spark, name))
+    store.replace(name, df, df.schema)
+    return store.read(name, df.schema)
+
+
+def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows the load refuses, with the reason, written to a quarantine table."""
+    configure(spark)
+    staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
+    return _written(spark, "quarantine", quality.quarantine_rejected_rows(staged))
+
+
+def suspicious_values_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged rows failing plausibility checks, written to a review table."""
+    configure(spark)
+    staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
+    return _written(spark, "suspicious_values", quality.suspicious_values_report(staged))
+
+
+def duplicate_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact keys that several source orders collapse into."""
+    star = _star(spark, source_dir)
+    return quality.duplicate_fact_keys(star.staged, star.dims)
+
+
+def feed_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source: rows delivered, dropped, staged, rejected, accepted, and facts reached."""
+    configure(spark)
+    feeds = read_feeds(spark, source_dir)
+    star = build_star(feeds)
+    tables = {src: feeds.table(name) for src, name in ORDER_TABLES.items()}
+    return quality.feed_load_reconciliation(tables, staging.unmatched_feed_rows(feeds), star.staged, star.dims)
+
+
+def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, distinct values and blank strings of every column of the eight feed tables."""
+    configure(spark)
+    feeds = read_feeds(spark, source_dir)
+    parts = [quality.column_profile(name, feeds.table(name)) for name in FEED_SCHEMAS]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def mart_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Not-null and unique-key violations of the customer report, one row per broken rule."""
+    report = customer_report(spark, source_dir)
+    not_null = [c for c in REPORT_COLUMNS if c != "median_time_order_completed"]
+    return quality.table_violations(report, not_null, MART_KEY)
+
+
+def _member_history(spark: SparkSession, source_dir: str, spec: MemberSpec) -> DataFrame:
+    configure(spark)
+    staged = staging.stage_order_feeds(read_feeds(spark, source_dir)).where(spec.key_present())
+    attrs = list(spec.attrs)
+    return history.type2_versions(staged, list(spec.key), attrs, attrs)
+
+
+def customer_address_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of customers (address, birthday), written to a history table."""
+    h = _member_history(spark, source_dir, CUSTOMER)
+    return _written(spark, "customer_history", h)
+
+
+def craftsman_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of craftsmen (address, birthday), written to a history table."""
+    h = _member_history(spark, source_dir, CRAFTSMAN)
+    return _written(spark, "craftsman_history", h)
+
+
+def product_type_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type 2 history of product categories."""
+    return _member_history(spark, source_dir, PRODUCT)
+
+
+def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products sold at more than one price, each price a separate member."""
+    star = _star(spark, source_dir)
+    return history.product_price_changes(star.products, star.fact_view())
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each source order's delivered statuses in arrival order."""
+    configure(spark)
+    return history.order_status_history(staging.raw_deliveries(read_feeds(spark, source_dir)))
+
+
+def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often orders move from one status to another between consecutive deliveries."""
+    return history.order_status_transitions(order_status_history(spark, source_dir))
