@@ -9,12 +9,15 @@ warehouse root (see ``starweave.session.warehouse_root``).
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starweave.operators import analytics, history, quality, reports, staging
+from starweave.operators import analytics, changes, history, quality, reports, staging
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
+from starweave.operators.facts import priced_facts
 from starweave.plans.star import Star, build_star
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
 from starweave.session import configure, new_run_dir
@@ -259,3 +262,58 @@ def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
 def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often orders move from one status to another between consecutive deliveries."""
     return history.order_status_transitions(order_status_history(spark, source_dir))
+
+
+# Default parameters of the change-tracking reports.
+CHANGE_WATERMARK = dt.datetime(2025, 7, 1, 0, 0, 0)
+CHANGE_DAY = dt.date(2025, 3, 15)
+AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59, 999999)
+
+
+def changed_orders_since(spark: SparkSession, source_dir: str, watermark: dt.datetime = CHANGE_WATERMARK) -> DataFrame:
+    """Facts changed after the watermark, directly or through one of their members."""
+    star = _star(spark, source_dir)
+    return changes.changed_orders_since(star.staged, star.dims, star.facts, watermark)
+
+
+def affected_customer_months(spark: SparkSession, source_dir: str, day: dt.date = CHANGE_DAY) -> DataFrame:
+    """Customer-months a refresh must recompute after the deliveries of one arrival day."""
+    star = _star(spark, source_dir)
+    return changes.affected_customer_months(star.staged, star.dims, star.facts, day)
+
+
+def detect_member_changes(spark: SparkSession, source_dir: str, day: dt.date = CHANGE_DAY) -> DataFrame:
+    """One day's customer versions tagged new, changed or unchanged."""
+    configure(spark)
+    staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
+    return changes.detect_member_changes(staged, CUSTOMER, day)
+
+
+def legacy_delta_report(spark: SparkSession, source_dir: str, watermark: dt.datetime = CHANGE_WATERMARK) -> DataFrame:
+    """The report rules applied to changed facts only, as an aggregate-the-delta refresh computes it."""
+    star = _star(spark, source_dir)
+    changed = changes.changed_orders_since(star.staged, star.dims, star.facts, watermark).select("order_id")
+    facts = star.facts.join(changed, "order_id", "left_semi")
+    priced = priced_facts(facts, star.products)
+    return reports.customer_month_metrics(priced).select(
+        "customer_id",
+        "report_period",
+        "customer_money_spent",
+        "platform_money",
+        "count_order",
+        "avg_price_order",
+        "median_time_order_completed",
+        "top_product_category",
+        "favourite_craftsman",
+        "count_order_not_done",
+    )
+
+
+def customer_report_as_of(spark: SparkSession, source_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The customer-by-month report from the deliveries that had arrived by ``as_of``."""
+    configure(spark)
+    feeds = read_feeds(spark, source_dir)
+    cutoff = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    cut = {name: feeds.table(name).where(F.col("arrived_at") <= cutoff) for name in ORDER_TABLES.values()}
+    star = build_star(feeds.with_tables(**cut))
+    return reports.customer_report(star.priced(), star.customers)

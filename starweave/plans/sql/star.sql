@@ -95,4 +95,62 @@ priced AS (
   SELECT f.*, p.product_price, p.product_type, strftime(f.order_created_date, '%Y-%m') AS report_period,
          date_diff('day', f.order_created_date, f.order_completion_date) AS completion_days
   FROM f_order f JOIN d_product p ON f.product_id = p.product_id
+),
+customer_at AS (
+  SELECT customer_name, customer_email, arrived_at, customer_address, customer_birthday FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_name, customer_email, arrived_at ORDER BY customer_address DESC NULLS LAST, customer_birthday DESC NULLS LAST) AS rn
+    FROM staged WHERE customer_name IS NOT NULL AND customer_email IS NOT NULL) WHERE rn = 1
+),
+customer_changes AS (
+  SELECT d.customer_id, x.arrived_at AS changed_at FROM (
+    SELECT *, lag(struct_pack(v0 := customer_address, v1 := customer_birthday)) OVER (PARTITION BY customer_name, customer_email ORDER BY arrived_at) AS prev FROM customer_at) x
+  JOIN d_customer d ON x.customer_name = d.customer_name AND x.customer_email = d.customer_email
+  WHERE x.prev IS NULL OR x.prev.v0 IS DISTINCT FROM x.customer_address OR x.prev.v1 IS DISTINCT FROM x.customer_birthday
+),
+craftsman_at AS (
+  SELECT craftsman_name, craftsman_email, arrived_at, craftsman_address, craftsman_birthday FROM (
+    SELECT *, row_number() OVER (PARTITION BY craftsman_name, craftsman_email, arrived_at ORDER BY craftsman_address DESC NULLS LAST, craftsman_birthday DESC NULLS LAST) AS rn
+    FROM staged WHERE craftsman_name IS NOT NULL AND craftsman_email IS NOT NULL) WHERE rn = 1
+),
+craftsman_changes AS (
+  SELECT d.craftsman_id, x.arrived_at AS changed_at FROM (
+    SELECT *, lag(struct_pack(v0 := craftsman_address, v1 := craftsman_birthday)) OVER (PARTITION BY craftsman_name, craftsman_email ORDER BY arrived_at) AS prev FROM craftsman_at) x
+  JOIN d_craftsman d ON x.craftsman_name = d.craftsman_name AND x.craftsman_email = d.craftsman_email
+  WHERE x.prev IS NULL OR x.prev.v0 IS DISTINCT FROM x.craftsman_address OR x.prev.v1 IS DISTINCT FROM x.craftsman_birthday
+),
+product_at AS (
+  SELECT product_name, product_description, product_price, arrived_at, product_type FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_name, product_description, product_price, arrived_at ORDER BY product_type DESC NULLS LAST) AS rn
+    FROM staged WHERE product_name IS NOT NULL AND product_description IS NOT NULL AND product_price IS NOT NULL) WHERE rn = 1
+),
+product_changes AS (
+  SELECT d.product_id, x.arrived_at AS changed_at FROM (
+    SELECT *, lag(struct_pack(v0 := product_type)) OVER (PARTITION BY product_name, product_description, product_price ORDER BY arrived_at) AS prev FROM product_at) x
+  JOIN d_product d ON x.product_name = d.product_name AND x.product_description = d.product_description AND x.product_price = d.product_price
+  WHERE x.prev IS NULL OR x.prev.v0 IS DISTINCT FROM x.product_type
+),
+fact_at AS (
+  SELECT cid, pid, uid, order_created_date, arrived_at, order_completion_date, order_status FROM (
+    SELECT *, row_number() OVER (PARTITION BY cid, pid, uid, order_created_date, arrived_at
+                                 ORDER BY order_completion_date DESC NULLS LAST, order_status ASC NULLS LAST) AS rn
+    FROM fact_rows) WHERE rn = 1
+),
+fact_changes AS (
+  SELECT cid, pid, uid, order_created_date, arrived_at AS changed_at FROM (
+    SELECT *, lag(struct_pack(c := order_completion_date, s := order_status))
+                OVER (PARTITION BY cid, pid, uid, order_created_date ORDER BY arrived_at) AS prev
+    FROM fact_at)
+  WHERE prev IS NULL OR prev.c IS DISTINCT FROM order_completion_date OR prev.s IS DISTINCT FROM order_status
+),
+fact_first AS (
+  SELECT cid, pid, uid, order_created_date, min(arrived_at) AS first_arrived_at FROM fact_rows GROUP BY ALL
+),
+last_changes AS (
+  SELECT f.*, greatest(lf.t, lu.t, lc.t, lp.t) AS last_change
+  FROM f_order f
+  JOIN (SELECT cid, pid, uid, order_created_date, max(changed_at) AS t FROM fact_changes GROUP BY ALL) lf
+    ON f.craftsman_id = lf.cid AND f.product_id = lf.pid AND f.customer_id = lf.uid AND f.order_created_date = lf.order_created_date
+  JOIN (SELECT customer_id, max(changed_at) AS t FROM customer_changes GROUP BY 1) lu ON f.customer_id = lu.customer_id
+  JOIN (SELECT craftsman_id, max(changed_at) AS t FROM craftsman_changes GROUP BY 1) lc ON f.craftsman_id = lc.craftsman_id
+  JOIN (SELECT product_id, max(changed_at) AS t FROM product_changes GROUP BY 1) lp ON f.product_id = lp.product_id
 )
