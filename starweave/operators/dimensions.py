@@ -109,18 +109,22 @@ def resolve_members(staged: DataFrame, spec: MemberSpec) -> DataFrame:
     return with_ids.select(*spec.stored_columns)
 
 
-def upsert_members(existing: DataFrame, staged_batch: DataFrame, spec: MemberSpec) -> tuple[DataFrame, DataFrame]:
+def upsert_members(
+    existing: DataFrame, staged_batch: DataFrame, spec: MemberSpec, stamp: Column
+) -> DataFrame:
     """Merge a batch of staged rows into a stored dimension.
 
-    Returns ``(dimension, changed)``: the full new dimension, and the members the
-    batch created or whose tracked attributes it altered (NULL equal to NULL).
-    Untouched members pass through unchanged; ids are never reassigned.
+    ``existing`` holds the stored columns plus ``changed_at``. Members the batch
+    creates, or whose tracked attributes it alters (NULL equal to NULL), get
+    ``changed_at = stamp``; every other member passes through unchanged, and ids
+    are never reassigned. New members are numbered after the current maximum id.
     """
     cand = member_candidates(staged_batch, spec)
     e = existing.select(
         *spec.key,
         F.col(spec.id_col).alias("_id"),
         F.col("first_arrived_at").alias("_ef"),
+        F.col("changed_at").alias("_ec"),
         _winner_struct("last_arrived_at", spec.attrs).alias("_ew"),
     )
     c = cand.select(
@@ -141,25 +145,25 @@ def upsert_members(existing: DataFrame, staged_batch: DataFrame, spec: MemberSpe
     merged = j.select(
         *spec.key,
         "_id",
+        "_ec",
         F.least("_ef", "_cf").alias("first_arrived_at"),
         w.alias("_nw"),
         "_ew",
-    ).withColumn("_changed", F.col("_ew").isNull() | ~same)
+    )
+    changed = F.col("_ew").isNull() | ~same
     merged = merged.select(
         *spec.key,
         "_id",
         "first_arrived_at",
         F.col("_nw.arrived_at").alias("last_arrived_at"),
         *[F.col(f"_nw.{a}").alias(a) for a in spec.attrs],
-        "_changed",
+        F.when(changed, stamp).otherwise(F.col("_ec")).alias("changed_at"),
     )
     kept = merged.where(F.col("_id").isNotNull()).withColumnRenamed("_id", spec.id_col)
     fresh = merged.where(F.col("_id").isNull()).drop("_id")
     max_id = existing.agg(F.coalesce(F.max(spec.id_col), F.lit(0)).alias("m")).first()["m"]
     fresh = assign_surrogate_keys(fresh, spec.id_col, ["first_arrived_at", *spec.key], start_after=int(max_id))
-    full = kept.unionByName(fresh)
-    changed = full.where("_changed").select(*spec.stored_columns)
-    return full.select(*spec.stored_columns), changed
+    return kept.unionByName(fresh).select(*spec.stored_columns, "changed_at")
 
 
 def member_view(dim: DataFrame, spec: MemberSpec) -> DataFrame:

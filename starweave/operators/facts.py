@@ -44,6 +44,7 @@ FACT_SCHEMA = T.StructType(
         T.StructField("first_arrived_at", T.TimestampNTZType(), True),
         T.StructField("last_arrived_at", T.TimestampNTZType(), True),
         T.StructField("created_month", T.StringType(), True),
+        T.StructField("changed_at", T.TimestampNTZType(), True),
     ]
 )
 
@@ -127,18 +128,18 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     return with_ids.withColumn("created_month", report_period("order_created_date")).select(*FACT_STORED)
 
 
-def upsert_facts(
-    existing: DataFrame, batch_candidates: DataFrame, max_order_id: int
-) -> tuple[DataFrame, DataFrame]:
-    """Merge mapped fact candidates of a batch into the stored facts of the touched months.
+def upsert_facts(existing: DataFrame, batch_candidates: DataFrame, max_order_id: int, stamp: Column) -> DataFrame:
+    """Merge mapped fact candidates of a batch into the stored facts of the months it touches.
 
-    ``existing`` must hold every stored fact of the months the batch touches.
-    Returns ``(facts_of_touched_months, changed_facts)``.
+    ``existing`` must hold every stored fact (with ``changed_at``) of those
+    months. Facts the batch creates or whose completion date or status it alters
+    get ``changed_at = stamp``; new facts are numbered after ``max_order_id``.
     """
     e = existing.select(
         *FACT_KEY,
         F.col("order_id").alias("_id"),
         F.col("first_arrived_at").alias("_ef"),
+        F.col("changed_at").alias("_ec"),
         _preference("last_arrived_at", "order_completion_date", "order_status").alias("_ew"),
     )
     c = batch_candidates.select(
@@ -152,22 +153,20 @@ def upsert_facts(
         .when(F.col("_cw").isNull(), F.col("_ew"))
         .otherwise(F.least("_ew", "_cw"))
     )
-    merged = j.select(*FACT_KEY, "_id", F.least("_ef", "_cf").alias("first_arrived_at"), w.alias("_nw"), "_ew")
-    merged = merged.withColumn(
-        "_changed",
-        F.col("_ew").isNull()
-        | ~(
-            F.col("_ew.completion").eqNullSafe(F.col("_nw.completion"))
-            & F.col("_ew.status").eqNullSafe(F.col("_nw.status"))
-        ),
-    ).select(
+    merged = j.select(
+        *FACT_KEY, "_id", "_ec", F.least("_ef", "_cf").alias("first_arrived_at"), w.alias("_nw"), "_ew"
+    )
+    changed = F.col("_ew").isNull() | ~(
+        F.col("_ew.completion").eqNullSafe(F.col("_nw.completion")) & F.col("_ew.status").eqNullSafe(F.col("_nw.status"))
+    )
+    merged = merged.select(
         *FACT_KEY,
         "_id",
         "first_arrived_at",
         F.col("_nw.arrived_at").alias("last_arrived_at"),
         F.col("_nw.completion").alias("order_completion_date"),
         F.col("_nw.status").alias("order_status"),
-        "_changed",
+        F.when(changed, stamp).otherwise(F.col("_ec")).alias("changed_at"),
     )
     kept = merged.where(F.col("_id").isNotNull()).withColumnRenamed("_id", "order_id")
     fresh = assign_surrogate_keys(
@@ -177,7 +176,7 @@ def upsert_facts(
         start_after=max_order_id,
     )
     full = kept.unionByName(fresh).withColumn("created_month", report_period("order_created_date"))
-    return full.select(*FACT_STORED), full.where("_changed").select(*FACT_STORED)
+    return full.select(*FACT_STORED, "changed_at")
 
 
 def order_detail(facts: DataFrame, craftsmen: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from starweave.operators import analytics, changes, history, quality, reports, staging
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
 from starweave.operators.facts import priced_facts
+from starweave.plans import mart as mart_jobs
+from starweave.plans import warehouse
 from starweave.plans.star import Star, build_star
+from starweave.plans.warehouse import Warehouse
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
 from starweave.session import configure, new_run_dir
 from starweave.sources.feeds import read_feeds
@@ -317,3 +320,56 @@ def customer_report_as_of(spark: SparkSession, source_dir: str, as_of: dt.dateti
     cut = {name: feeds.table(name).where(F.col("arrived_at") <= cutoff) for name in ORDER_TABLES.values()}
     star = build_star(feeds.with_tables(**cut))
     return reports.customer_report(star.priced(), star.customers)
+
+
+# Report periods the backfill job rewrites.
+BACKFILL_MONTHS = ["2023-01", "2023-02", "2023-03"]
+
+
+def _load(spark: SparkSession, source_dir: str, name: str, refresh: bool = False) -> Warehouse:
+    configure(spark)
+    staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
+    root = new_run_dir(spark, name)
+    after = mart_jobs.refresh_customer_mart if refresh else None
+    return warehouse.load_warehouse(spark, staged, root, after_batch=after)
+
+
+def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load all deliveries into a fresh star, day by day, and report the table sizes."""
+    return warehouse.table_sizes(_load(spark, source_dir, "load_warehouse"))
+
+
+def refresh_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load day by day, refreshing the touched customer-months after each batch; the final mart."""
+    return mart_jobs.mart(_load(spark, source_dir, "refresh_customer_mart", refresh=True))
+
+
+def rebuild_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load everything, then empty the mart and its log and rebuild the mart in one pass."""
+    wh = _load(spark, source_dir, "rebuild_customer_mart")
+    return mart_jobs.rebuild_customer_mart(wh)
+
+
+def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the mart rows of the chosen months from all facts; other months untouched."""
+    wh = _load(spark, source_dir, "backfill_report_months")
+    mart_jobs.rebuild_customer_mart(wh)
+    rows = mart_jobs.backfill_report_months(wh, BACKFILL_MONTHS)
+    return rows.select(
+        "customer_id",
+        "report_period",
+        "customer_money_spent",
+        "platform_money",
+        "count_order",
+        "avg_price_order",
+        "median_time_order_completed",
+        "top_product_category",
+        "favourite_craftsman",
+        "count_order_done",
+        "count_order_not_done",
+    )
+
+
+def mart_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Month-by-month reconciliation of the refreshed mart against the fact table."""
+    return mart_jobs.mart_matches_fact(_load(spark, source_dir, "mart_matches_fact", refresh=True))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -44,7 +45,10 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return has_data(self.spark, self.path(name))
+        # Dynamic partition overwrite leaves no _SUCCESS marker at the table root,
+        # so a table exists once its folder does; interrupted commits are redone
+        # by the jobs from their staged copies.
+        return path_exists(self.spark, self.path(name))
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
         """The table's rows, or an empty frame with ``schema`` when it was never written."""
@@ -54,8 +58,17 @@ class TableStore:
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*cols)
 
     def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
-        """Write ``df`` to a fresh staging folder and return its path."""
+        """Write ``df`` to a fresh staging folder and return its path.
+
+        Partitioned content is first clustered on the partition column (spread over
+        a few hash buckets per value), so each partition gets a few files instead
+        of one per task.
+        """
         path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
+        if partition_by:
+            buckets = int(self.spark.conf.get("starweave.files.per.partition", "2"))
+            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
+            df = df.repartition(F.col(partition_by), spread)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
