@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import analytics, changes, history, quality, reports, staging
+from starweave.operators import analytics, approx, changes, history, identity, quality, reports, segments, staging
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
 from starweave.operators.facts import priced_facts
 from starweave.plans import mart as mart_jobs
@@ -373,3 +373,41 @@ def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-by-month reconciliation of the refreshed mart against the fact table."""
     return mart_jobs.mart_matches_fact(_load(spark, source_dir, "mart_matches_fact", refresh=True))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month (HyperLogLog++)."""
+    return approx.approx_distinct_customers_by_month(_star(spark, source_dir).fact_view())
+
+
+def approx_completion_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th completion-day percentiles per month."""
+    return approx.approx_completion_percentiles(_star(spark, source_dir).order_detail())
+
+
+def approx_heavy_craftsmen(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Craftsmen with a large share of all orders, from a bounded frequent-items sketch."""
+    return approx.approx_heavy_craftsmen(_star(spark, source_dir).fact_view())
+
+
+def cross_source_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer members delivered by more than one source under different source ids."""
+    star = _star(spark, source_dir)
+    return identity.cross_source_customers(star.staged, star.customers, star.fact_view())
+
+
+def spelling_variant_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer members equal up to case, surrounding white space and Unicode form."""
+    star = _star(spark, source_dir)
+    return identity.spelling_variant_members(star.customers, star.fact_view())
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Person ids grouping customer members linked by folded email or shared source ids."""
+    star = _star(spark, source_dir)
+    return identity.customer_identity_resolution(star.staged, star.customers)
+
+
+def customer_spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Spend segments of customers from recency, frequency and monetary value."""
+    return segments.customer_spend_segments(_star(spark, source_dir).priced())
