@@ -172,15 +172,16 @@ def age_band(age: Column) -> Column:
     )
 
 
-def customer_age_band_spend(priced: DataFrame, customers: DataFrame) -> DataFrame:
-    """Orders, revenue and customers per order year and customer age band at order time."""
-    c = customers.select("customer_id", "customer_birthday")
-    d = priced.join(c, "customer_id", "inner")
+def customer_age_band_spend(priced: DataFrame, customer_key: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Orders, revenue and customers per order year and customer age band at order time.
+
+    ``priced`` carries each fact's ``customer_birthday`` (the member's current value).
+    """
     band = age_band(age_in_years("customer_birthday", "order_created_date"))
-    return d.groupBy(F.year("order_created_date").cast("int").alias("order_year"), band.alias("age_band")).agg(
+    return priced.groupBy(F.year("order_created_date").cast("int").alias("order_year"), band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("orders"),
         money(F.sum("product_price")).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(*customer_key).alias("customers"),
     )
 
 

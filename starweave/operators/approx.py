@@ -24,10 +24,12 @@ HEAVY_TRACKED = 10_000
 HEAVY_TOP = 100
 
 
-def approx_distinct_customers_by_month(facts: DataFrame) -> DataFrame:
+def approx_distinct_customers_by_month(facts: DataFrame, customer_key: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Estimated distinct ordering customers per creation month."""
+    # A composite key enters the sketch as one 64-bit hash of its columns.
+    who = F.col(customer_key[0]) if len(customer_key) == 1 else F.xxhash64(*customer_key)
     return facts.groupBy(report_period("order_created_date").alias("report_period")).agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("double").alias("customers_estimate")
+        F.approx_count_distinct(who, DISTINCT_RSD).cast("double").alias("customers_estimate")
     )
 
 

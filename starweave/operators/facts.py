@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.functions.columns import completion_days, report_period
-from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
+from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec, member_candidates
 from starweave.operators.keys import assign_surrogate_keys
 
 FACT_KEY = ["craftsman_id", "product_id", "customer_id", "order_created_date"]
@@ -205,6 +205,20 @@ def order_detail(facts: DataFrame, craftsmen: DataFrame, products: DataFrame, cu
     )
 
 
+def natural_priced(staged: DataFrame) -> DataFrame:
+    """Facts identified by natural member keys, with price, current product type and month.
+
+    Equivalent to ``priced_facts`` for reports that show no surrogate id: the
+    natural fact key maps one-to-one to the surrogate one, and the price is part
+    of the product key, so no dimension ids or sorts are needed.
+    """
+    types = member_candidates(staged, PRODUCT).select(*PRODUCT.key, "product_type")
+    facts = fact_candidates(staged)
+    return facts.join(types, list(PRODUCT.key), "inner").withColumn(
+        "report_period", report_period("order_created_date")
+    )
+
+
 def priced_facts(facts: DataFrame, products: DataFrame) -> DataFrame:
     """Facts with their product's price and type, the input of every sales report."""
     p = products.select("product_id", "product_price", "product_type")

@@ -3,13 +3,13 @@
 A global ``row_number()`` window runs in a single task. Instead the new rows are
 range-partitioned on the sort key (range bounds are sampled, so the result is
 checkpointed to fix them), each partition is sorted, every row gets its index
-within its partition, and a prefix sum over the per-partition counts (one row
-per partition) shifts those indices into one consecutive sequence.
+within its partition, and a prefix sum over the per-partition counts (one
+number per partition) shifts those indices into one consecutive sequence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.session import ensure_checkpoint_dir
@@ -31,28 +31,26 @@ def assign_surrogate_keys(
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    # Range sampling and the shuffle both scan the input; keep it so it is computed once.
+    source = rows.persist()
     ranged = (
-        rows.repartitionByRange(num_partitions, *order_cols)
+        source.repartitionByRange(num_partitions, *order_cols)
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
+    source.unpersist()
     # monotonically_increasing_id puts the partition id in the upper 31 bits.
     ranged = ranged.withColumn("_idx", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (
-            F.coalesce(
-                F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0),
-            )
-        ).alias("_offset"),
-    )
+    # One small row per partition reaches the driver (as in RDD.zipWithIndex); the
+    # prefix sums become a literal array, so later plans only read the checkpoint.
+    sizes = dict(ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect())
+    offsets, total = [], 0
+    for pid in range(num_partitions):
+        offsets.append(total)
+        total += int(sizes.get(pid, 0))
     base = start_after if isinstance(start_after, Column) else F.lit(int(start_after))
-    # One row per partition: a broadcast of a size bounded by the partition count.
-    out = ranged.join(F.broadcast(offsets), "_pid").withColumn(
-        id_col, (base + F.col("_offset") + F.col("_idx") + F.lit(1)).cast("long")
-    )
-    return out.drop("_pid", "_mid", "_idx", "_offset")
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_pid") + 1)
+    out = ranged.withColumn(id_col, (base + offset + F.col("_idx") + F.lit(1)).cast("long"))
+    return out.drop("_pid", "_mid", "_idx")

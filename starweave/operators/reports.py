@@ -83,10 +83,10 @@ def _sales_aggs() -> list:
     ]
 
 
-def sales_by_product(priced: DataFrame, products: DataFrame) -> DataFrame:
+def sales_by_product(priced: DataFrame, products: DataFrame, customer_key: tuple[str, ...] = ("customer_id",)) -> DataFrame:
     """Orders, revenue, fee and distinct customers per product member."""
     agg = priced.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.count_distinct("customer_id").alias("customers")
+        F.count(F.lit(1)).alias("orders"), F.count_distinct(*customer_key).alias("customers")
     )
     p = products.select("product_id", "product_name", "product_type", "product_price")
     j = agg.join(p, "product_id", "inner")
@@ -125,35 +125,44 @@ def sales_by_customer(priced: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def _sales_by(priced: DataFrame, key, name: str) -> DataFrame:
+def _sales_by(priced: DataFrame, key, name: str, customer_key: tuple[str, ...]) -> DataFrame:
     return priced.groupBy(key.alias(name)).agg(
         *_sales_aggs(),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(*customer_key).alias("customers"),
         count_where(F.col("order_status") == "done").alias("done_orders"),
     )
 
 
-def sales_by_day(priced: DataFrame) -> DataFrame:
+# Columns identifying a customer: the surrogate id, or the natural key on id-free facts.
+CUSTOMER_ID = ("customer_id",)
+
+
+def sales_by_day(priced: DataFrame, customer_key: tuple[str, ...] = CUSTOMER_ID) -> DataFrame:
     """Orders, revenue, fee, distinct customers and finished orders per creation day."""
-    return _sales_by(priced, F.col("order_created_date"), "order_date")
+    return _sales_by(priced, F.col("order_created_date"), "order_date", customer_key)
 
 
-def sales_by_month(priced: DataFrame) -> DataFrame:
+def sales_by_month(priced: DataFrame, customer_key: tuple[str, ...] = CUSTOMER_ID) -> DataFrame:
     """As ``sales_by_day``, per creation month 'YYYY-MM'."""
-    return _sales_by(priced, report_period("order_created_date"), "report_period")
+    return _sales_by(priced, report_period("order_created_date"), "report_period", customer_key)
 
 
-def sales_by_year(priced: DataFrame) -> DataFrame:
+def sales_by_year(priced: DataFrame, customer_key: tuple[str, ...] = CUSTOMER_ID) -> DataFrame:
     """As ``sales_by_day``, per creation year."""
-    return _sales_by(priced, F.year("order_created_date").cast("int"), "order_year")
+    return _sales_by(priced, F.year("order_created_date").cast("int"), "order_year", customer_key)
 
 
-def sales_by_craftsman(priced: DataFrame, craftsmen: DataFrame) -> DataFrame:
+def sales_by_craftsman(
+    priced: DataFrame,
+    craftsmen: DataFrame,
+    customer_key: tuple[str, ...] = ("customer_id",),
+    product_key: tuple[str, ...] = ("product_id",),
+) -> DataFrame:
     """Orders, revenue, fee, distinct customers and products per craftsman member."""
     agg = priced.groupBy("craftsman_id").agg(
         *_sales_aggs(),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("product_id").alias("products"),
+        F.count_distinct(*customer_key).alias("customers"),
+        F.count_distinct(*product_key).alias("products"),
     )
     m = craftsmen.select("craftsman_id", "craftsman_name", "craftsman_email")
     return agg.join(m, "craftsman_id", "inner").select(
@@ -161,7 +170,9 @@ def sales_by_craftsman(priced: DataFrame, craftsmen: DataFrame) -> DataFrame:
     )
 
 
-def craftsman_monthly_report(priced: DataFrame, craftsmen: DataFrame) -> DataFrame:
+def craftsman_monthly_report(
+    priced: DataFrame, craftsmen: DataFrame, customer_key: tuple[str, ...] = ("customer_id",)
+) -> DataFrame:
     """The monthly report from the seller side: one row per craftsman and creation month."""
     days = completion_days("order_completion_date", "order_created_date")
     status = F.col("order_status")
@@ -174,7 +185,7 @@ def craftsman_monthly_report(priced: DataFrame, craftsmen: DataFrame) -> DataFra
         most_frequent_text("product_type").alias("top_product_category"),
         count_where(status == "done").alias("count_order_done"),
         count_where(status != "done").alias("count_order_not_done"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(*customer_key).alias("customers"),
     )
     m = craftsmen.select("craftsman_id", "craftsman_name")
     return agg.join(m, "craftsman_id", "inner").select(
@@ -193,12 +204,12 @@ def craftsman_monthly_report(priced: DataFrame, craftsmen: DataFrame) -> DataFra
     )
 
 
-def category_monthly_sales(priced: DataFrame) -> DataFrame:
+def category_monthly_sales(priced: DataFrame, customer_key: tuple[str, ...] = CUSTOMER_ID) -> DataFrame:
     """Orders, revenue and distinct customers per product category (exact text) and month."""
     return priced.groupBy("product_type", "report_period").agg(
         F.count(F.lit(1)).alias("orders"),
         money(F.sum("product_price")).alias("revenue"),
-        F.count_distinct("customer_id").alias("customers"),
+        F.count_distinct(*customer_key).alias("customers"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.operators import analytics, approx, changes, history, identity, quality, reports, segments, staging
-from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
+from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec, member_candidates
 from starweave.operators.facts import priced_facts
 from starweave.plans import mart as mart_jobs
 from starweave.plans import warehouse
@@ -79,7 +79,7 @@ def order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer-by-month report over the fully loaded star."""
     star = _star(spark, source_dir)
-    return reports.customer_report(star.priced(), star.customers)
+    return reports.customer_report(star.keyed(CUSTOMER, CRAFTSMAN), star.customers)
 
 
 def latest_report_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,64 +89,74 @@ def latest_report_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.sales_by_product(star.priced(), star.products)
+    return reports.sales_by_product(star.keyed(PRODUCT), star.products, CUSTOMER.key)
 
 
 def sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.sales_by_customer(star.priced(), star.customers)
+    return reports.sales_by_customer(star.keyed(CUSTOMER), star.customers)
+
+
+# Reports that show no surrogate id run on facts keyed by natural values and skip id assignment.
+NATURAL_CUSTOMER = CUSTOMER.key
+
+
+def _natural(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _star(spark, source_dir).natural_priced()
 
 
 def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_day(_star(spark, source_dir).priced())
+    return reports.sales_by_day(_natural(spark, source_dir), NATURAL_CUSTOMER)
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_month(_star(spark, source_dir).priced())
+    return reports.sales_by_month(_natural(spark, source_dir), NATURAL_CUSTOMER)
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_year(_star(spark, source_dir).priced())
+    return reports.sales_by_year(_natural(spark, source_dir), NATURAL_CUSTOMER)
 
 
 def sales_by_craftsman(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.sales_by_craftsman(star.priced(), star.craftsmen)
+    return reports.sales_by_craftsman(star.keyed(CRAFTSMAN), star.craftsmen, CUSTOMER.key, PRODUCT.key)
 
 
 def craftsman_monthly_report(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.craftsman_monthly_report(star.priced(), star.craftsmen)
+    return reports.craftsman_monthly_report(star.keyed(CRAFTSMAN), star.craftsmen, CUSTOMER.key)
 
 
 def category_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.category_monthly_sales(_star(spark, source_dir).priced())
+    return reports.category_monthly_sales(_natural(spark, source_dir), NATURAL_CUSTOMER)
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.top_products_by_revenue(reports.sales_by_product(star.priced(), star.products))
+    return reports.top_products_by_revenue(reports.sales_by_product(star.keyed(PRODUCT), star.products, CUSTOMER.key))
 
 
 def top_craftsmen_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return reports.top_craftsmen_per_month(reports.craftsman_monthly_report(star.priced(), star.craftsmen))
+    return reports.top_craftsmen_per_month(
+        reports.craftsman_monthly_report(star.keyed(CRAFTSMAN), star.craftsmen, CUSTOMER.key)
+    )
 
 
 def status_counts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.status_counts_by_month(_star(spark, source_dir).fact_view())
+    return reports.status_counts_by_month(_natural(spark, source_dir))
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_lifetime_summary(_star(spark, source_dir).order_detail())
+    return analytics.customer_lifetime_summary(_star(spark, source_dir).keyed(CUSTOMER))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.customer_cohort_retention(_star(spark, source_dir).order_detail())
+    return analytics.customer_cohort_retention(_star(spark, source_dir).keyed(CUSTOMER))
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.new_customers_by_month(_star(spark, source_dir).order_detail())
+    return analytics.new_customers_by_month(_star(spark, source_dir).keyed(CUSTOMER))
 
 
 def rolling_customer_spend(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -162,17 +172,24 @@ def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.late_delivery_report(staging.raw_deliveries(read_feeds(spark, source_dir)))
 
 
+def _natural_detail(spark: SparkSession, source_dir: str) -> DataFrame:
+    d = _natural(spark, source_dir)
+    return d.withColumn("completion_days", F.datediff("order_completion_date", "order_created_date"))
+
+
 def completion_time_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.completion_time_by_category(_star(spark, source_dir).order_detail())
+    return analytics.completion_time_by_category(_natural_detail(spark, source_dir))
 
 
 def customer_age_band_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
-    return analytics.customer_age_band_spend(star.priced(), star.customers)
+    birthdays = member_candidates(star.staged, CUSTOMER).select(*CUSTOMER.key, "customer_birthday")
+    priced = star.natural_priced().join(birthdays, list(CUSTOMER.key), "inner")
+    return analytics.customer_age_band_spend(priced, NATURAL_CUSTOMER)
 
 
 def product_co_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.product_co_purchase(_star(spark, source_dir).fact_view())
+    return analytics.product_co_purchase(_star(spark, source_dir).keyed(PRODUCT, CUSTOMER))
 
 
 def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
@@ -377,29 +394,29 @@ def mart_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++)."""
-    return approx.approx_distinct_customers_by_month(_star(spark, source_dir).fact_view())
+    return approx.approx_distinct_customers_by_month(_natural(spark, source_dir), NATURAL_CUSTOMER)
 
 
 def approx_completion_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th completion-day percentiles per month."""
-    return approx.approx_completion_percentiles(_star(spark, source_dir).order_detail())
+    return approx.approx_completion_percentiles(_natural_detail(spark, source_dir))
 
 
 def approx_heavy_craftsmen(spark: SparkSession, source_dir: str) -> DataFrame:
     """Craftsmen with a large share of all orders, from a bounded frequent-items sketch."""
-    return approx.approx_heavy_craftsmen(_star(spark, source_dir).fact_view())
+    return approx.approx_heavy_craftsmen(_star(spark, source_dir).keyed(CRAFTSMAN))
 
 
 def cross_source_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer members delivered by more than one source under different source ids."""
     star = _star(spark, source_dir)
-    return identity.cross_source_customers(star.staged, star.customers, star.fact_view())
+    return identity.cross_source_customers(star.staged, star.customers, star.keyed(CUSTOMER))
 
 
 def spelling_variant_members(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer members equal up to case, surrounding white space and Unicode form."""
     star = _star(spark, source_dir)
-    return identity.spelling_variant_members(star.customers, star.fact_view())
+    return identity.spelling_variant_members(star.customers, star.keyed(CUSTOMER))
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -410,4 +427,4 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
 
 def customer_spend_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Spend segments of customers from recency, frequency and monetary value."""
-    return segments.customer_spend_segments(_star(spark, source_dir).priced())
+    return segments.customer_spend_segments(_star(spark, source_dir).keyed(CUSTOMER))

@@ -8,25 +8,57 @@ incrementally.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, member_view, resolve_members
-from starweave.operators.facts import FACT_PUBLIC, order_detail, priced_facts, resolve_facts
+from starweave.operators.facts import FACT_PUBLIC, natural_priced, order_detail, priced_facts, resolve_facts
 from starweave.operators.staging import stage_order_feeds
 from starweave.sources.feeds import Feeds
 
 
-@dataclass
 class Star:
-    """Staged rows plus the star's tables (stored columns, with arrival stamps)."""
+    """Staged rows plus the star's tables (stored columns, with arrival stamps).
 
-    staged: DataFrame
-    craftsmen: DataFrame
-    products: DataFrame
-    customers: DataFrame
-    facts: DataFrame
+    Dimensions and facts are built on first use: surrogate ids need a sort of
+    every member and fact, which reports keyed by natural values skip entirely.
+    """
+
+    def __init__(self, staged: DataFrame):
+        self.staged = staged
+
+    @cached_property
+    def craftsmen(self) -> DataFrame:
+        return resolve_members(self.staged, CRAFTSMAN)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return resolve_members(self.staged, PRODUCT)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return resolve_members(self.staged, CUSTOMER)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        return resolve_facts(self.staged, self.dims)
+
+    def natural_priced(self) -> DataFrame:
+        """One row per fact keyed by natural values (no surrogate ids), priced and typed."""
+        return natural_priced(self.staged)
+
+    def keyed(self, *specs) -> DataFrame:
+        """Natural-key priced facts with the surrogate ids of the given dimensions attached.
+
+        Only the dimensions a report shows are numbered; fact ids are never needed
+        for reports that count facts.
+        """
+        out = self.natural_priced()
+        for spec in specs:
+            dim = {"d_craftsman": self.craftsmen, "d_product": self.products, "d_customer": self.customers}[spec.table]
+            out = out.join(dim.select(spec.id_col, *spec.key), list(spec.key), "inner")
+        return out
 
     @property
     def dims(self) -> dict[str, DataFrame]:
@@ -43,17 +75,13 @@ class Star:
 
     def member_view(self, table: str) -> DataFrame:
         spec = {s.table: s for s in (CRAFTSMAN, PRODUCT, CUSTOMER)}[table]
-        return member_view(self.dims[table], spec)
+        dim = {"d_craftsman": "craftsmen", "d_product": "products", "d_customer": "customers"}[table]
+        return member_view(getattr(self, dim), spec)
 
 
 def build_star_from_staged(staged: DataFrame) -> Star:
     """The star after loading ``staged`` rows at once, in arrival order."""
-    craftsmen = resolve_members(staged, CRAFTSMAN)
-    products = resolve_members(staged, PRODUCT)
-    customers = resolve_members(staged, CUSTOMER)
-    dims = {"d_craftsman": craftsmen, "d_product": products, "d_customer": customers}
-    facts = resolve_facts(staged, dims)
-    return Star(staged, craftsmen, products, customers, facts)
+    return Star(staged)
 
 
 def build_star(feeds: Feeds) -> Star:
