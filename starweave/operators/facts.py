@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,7 +31,19 @@ FACT_PUBLIC = [
     "order_completion_date",
     "order_status",
 ]
-FACT_STORED = FACT_PUBLIC + ["first_arrived_at", "last_arrived_at", "created_month"]
+FACT_STORED = FACT_PUBLIC + ["first_arrived_at", "last_arrived_at", "created_month", "key_bucket"]
+# The stored fact is partitioned by creation month and a hash bucket of the customer, so a
+# batch of (mostly recent, partly late) deliveries rewrites only the partitions it touches.
+# The bucket count (session setting starweave.fact.buckets) must stay fixed for a warehouse;
+# raise it with the data volume so a (month, bucket) partition stays a modest rewrite.
+FACT_PARTITIONS = ["created_month", "key_bucket"]
+DEFAULT_FACT_BUCKETS = 4
+
+
+def fact_buckets() -> int:
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get("starweave.fact.buckets", None) if spark is not None else None
+    return int(value) if value else DEFAULT_FACT_BUCKETS
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType(), True),
@@ -44,6 +56,7 @@ FACT_SCHEMA = T.StructType(
         T.StructField("first_arrived_at", T.TimestampNTZType(), True),
         T.StructField("last_arrived_at", T.TimestampNTZType(), True),
         T.StructField("created_month", T.StringType(), True),
+        T.StructField("key_bucket", T.IntegerType(), True),
         T.StructField("changed_at", T.TimestampNTZType(), True),
     ]
 )
@@ -52,6 +65,23 @@ _NATURAL = [*CRAFTSMAN.key, *PRODUCT.key, *CUSTOMER.key, "order_created_date"]
 _FAR_FUTURE_DAYS = 10**9
 
 
+def key_bucket(customer_id: str | Column = "customer_id") -> Column:
+    """Hash bucket of a customer id, the second partition level of the stored fact."""
+    c = F.col(customer_id) if isinstance(customer_id, str) else customer_id
+    return F.pmod(F.xxhash64(c), F.lit(fact_buckets())).cast("int")
+
+
+def partition_filter(pairs: list[tuple[str, int]]) -> Column:
+    """Predicate on (created_month, key_bucket) matching exactly ``pairs``; prunes at the scan."""
+    by_month: dict[str, list[int]] = {}
+    for month, bucket in pairs:
+        by_month.setdefault(month, []).append(int(bucket))
+    terms = [
+        (F.col("created_month") == F.lit(m)) & F.col("key_bucket").isin(sorted(b)) for m, b in sorted(by_month.items())
+    ]
+    return reduce(lambda a, b: a | b, terms) if terms else F.lit(False)
+
+
 def fact_usable(staged: DataFrame) -> Column:
     """Rows the fact load can use: all member keys and the creation date present."""
     conds = [
@@ -125,7 +155,11 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     with_ids = assign_surrogate_keys(
         cand, "order_id", ["first_arrived_at", "customer_id", "craftsman_id", "product_id", "order_created_date"]
     )
-    return with_ids.withColumn("created_month", report_period("order_created_date")).select(*FACT_STORED)
+    return (
+        with_ids.withColumn("created_month", report_period("order_created_date"))
+        .withColumn("key_bucket", key_bucket())
+        .select(*FACT_STORED)
+    )
 
 
 def upsert_facts(existing: DataFrame, batch_candidates: DataFrame, max_order_id: int, stamp: Column) -> DataFrame:
@@ -175,7 +209,11 @@ def upsert_facts(existing: DataFrame, batch_candidates: DataFrame, max_order_id:
         ["first_arrived_at", "customer_id", "craftsman_id", "product_id", "order_created_date"],
         start_after=max_order_id,
     )
-    full = kept.unionByName(fresh).withColumn("created_month", report_period("order_created_date"))
+    full = (
+        kept.unionByName(fresh)
+        .withColumn("created_month", report_period("order_created_date"))
+        .withColumn("key_bucket", key_bucket())
+    )
     return full.select(*FACT_STORED, "changed_at")
 
 

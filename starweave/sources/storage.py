@@ -57,7 +57,7 @@ class TableStore:
         cols = [f.name for f in schema.fields]
         return self.spark.read.schema(schema).parquet(self.path(name)).select(*cols)
 
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
+    def stage(self, name: str, df: DataFrame, partition_by: str | list[str] | None = None) -> str:
         """Write ``df`` to a fresh staging folder and return its path.
 
         Partitioned content is first clustered on the partition column (spread over
@@ -65,36 +65,45 @@ class TableStore:
         of one per task.
         """
         path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        if partition_by:
+        cols = _as_list(partition_by)
+        if cols:
             buckets = int(self.spark.conf.get("starweave.files.per.partition", "2"))
             spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-            df = df.repartition(F.col(partition_by), spread)
+            df = df.repartition(*[F.col(c) for c in cols], spread)
         writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
+        if cols:
+            writer = writer.partitionBy(*cols)
         writer.parquet(path)
         return path
 
     def commit(
-        self, name: str, staged_path: str, schema: T.StructType, partition_by: str | None = None
+        self, name: str, staged_path: str, schema: T.StructType, partition_by: str | list[str] | None = None
     ) -> None:
         """Overwrite table ``name`` from a staged folder; only its partitions when partitioned."""
         staged = self.spark.read.schema(schema).parquet(staged_path)
         writer = staged.write.mode("overwrite")
         if partition_by:
-            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+            writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*_as_list(partition_by))
         writer.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
         df.coalesce(1).write.mode("append").parquet(self.path(name))
 
-    def replace(self, name: str, df: DataFrame, schema: T.StructType, partition_by: str | None = None) -> None:
+    def replace(
+        self, name: str, df: DataFrame, schema: T.StructType, partition_by: str | list[str] | None = None
+    ) -> None:
         """Stage then commit in one call, for tables no restart depends on."""
         staged = self.stage(name, df, partition_by)
         if partition_by:
             # A full replacement drops partitions that the new content lacks.
             self.spark.read.schema(schema).parquet(staged).write.mode("overwrite").partitionBy(
-                partition_by
+                *_as_list(partition_by)
             ).option("partitionOverwriteMode", "static").parquet(self.path(name))
         else:
             self.commit(name, staged, schema)
+
+
+def _as_list(cols: str | list[str] | None) -> list[str]:
+    if not cols:
+        return []
+    return [cols] if isinstance(cols, str) else list(cols)

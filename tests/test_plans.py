@@ -11,7 +11,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from starweave.operators.facts import FACT_SCHEMA
+from starweave.operators.facts import FACT_PARTITIONS, FACT_SCHEMA, partition_filter
 from starweave.plans import queries
 from starweave.sources.storage import TableStore
 
@@ -35,11 +35,11 @@ def test_month_filter_reaches_the_fact_scan(spark, scratch):
     store = TableStore(spark, os.path.join(scratch, f"plan-{uuid.uuid4().hex[:8]}"))
     rows = [
         (i, 1, 1, 1, date(2024, 1 + i % 3, 5), None, "done", datetime(2024, 6, 1), datetime(2024, 6, 1),
-         f"2024-0{1 + i % 3}", datetime(2024, 6, 1))
+         f"2024-0{1 + i % 3}", i % 2, datetime(2024, 6, 1))
         for i in range(6)
     ]
-    store.replace("f_order", spark.createDataFrame(rows, FACT_SCHEMA), FACT_SCHEMA, partition_by="created_month")
-    df = store.read("f_order", FACT_SCHEMA).where(F.col("created_month").isin("2024-02"))
+    store.replace("f_order", spark.createDataFrame(rows, FACT_SCHEMA), FACT_SCHEMA, partition_by=FACT_PARTITIONS)
+    df = store.read("f_order", FACT_SCHEMA).where(partition_filter([("2024-02", 1)]))
     plan = _plan(df)
-    assert "PartitionFilters: [isnotnull(created_month" in plan and "2024-02" in plan
-    assert df.count() == 2
+    assert "PartitionFilters: [" in plan and "2024-02" in plan and "key_bucket" in plan.split("PartitionFilters")[1]
+    assert sorted(r["order_id"] for r in df.collect()) == [1]
