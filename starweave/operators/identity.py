@@ -2,8 +2,7 @@
 
 Linking never emits all pairs of a group: each group (equal folded email, or a
 shared source id) links its members to the group's smallest id only, and
-persons are the connected components of those links, found by iterative
-minimum-label propagation with the lineage cut by a checkpoint each round.
+persons are the connected components of those links.
 """
 
 from __future__ import annotations
@@ -12,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import fold_text
+from starweave.operators.components import connected_components
 from starweave.operators.dimensions import CUSTOMER
-from starweave.session import ensure_checkpoint_dir
 
 
 def staged_members(staged: DataFrame, customers: DataFrame) -> DataFrame:
@@ -76,33 +75,6 @@ def _star_links(groups: DataFrame, group_cols: list[str]) -> DataFrame:
     ).where(F.col("a") != F.col("b"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(node, component) where component is the smallest node id connected to it.
-
-    Runs minimum-label propagation until no label changes; each round is
-    checkpointed so the plan does not grow with the number of rounds.
-    """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
-    while True:
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b", "inner").select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        nxt = (
-            labels.join(best, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old"))
-        if changed.isEmpty():
-            return nxt
-        labels = nxt
-
-
 def customer_identity_resolution(staged: DataFrame, customers: DataFrame) -> DataFrame:
     """Person ids for customer members linked by equal folded email or a shared source id."""
     members = customers.select("customer_id", fold_text("customer_email").alias("folded_email"))
