@@ -3,7 +3,7 @@
 A document's 64-bit fingerprint takes the majority of every bit over the hashes
 of all its word shingles. Linking works on distinct fingerprints only:
 
-1. Embed each fingerprint as its bit counts in sixteen segments of four bits.
+1. Embed each fingerprint as its bit counts in segments of three bits.
    The Manhattan distance of two embeddings never exceeds the bit distance.
 2. Range-join on that grid: fingerprints at Manhattan distance two or less share
    a grid point at most one step from both, so each visits its own point and its
@@ -30,7 +30,8 @@ from starweave.llm.rows import keep_ids
 from starweave.operators.components import component_stars
 from starweave.session import ensure_checkpoint_dir
 
-SEGMENT_BITS = 4
+# First bit and size of each segment.
+SEGMENTS = [(start, min(3, 64 - start)) for start in range(0, 64, 3)]
 _HASHES_AT_ONCE = 1 << 16
 
 
@@ -64,23 +65,20 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _segment_counts(value: Column) -> Column:
-    """Bit counts of the four-bit segments, one per hexadecimal digit of the result."""
-
-    def of_half(half: Column) -> Column:
-        pairs = half.bitwiseAND(0x55555555) + F.shiftrightunsigned(half, 1).bitwiseAND(0x55555555)
-        return pairs.bitwiseAND(0x33333333) + F.shiftrightunsigned(pairs, 2).bitwiseAND(0x33333333)
-
-    high = of_half(F.shiftrightunsigned(value, 32))
-    return F.shiftleft(high, 32).bitwiseOR(of_half(value.bitwiseAND(0xFFFFFFFF)))
+    """Bit counts of all segments, packed into one number of two bits each."""
+    packed = F.lit(0).cast("long")
+    for i, (start, size) in enumerate(SEGMENTS):
+        segment = F.shiftrightunsigned(value, start).bitwiseAND((1 << size) - 1)
+        packed = packed + F.shiftleft(F.bit_count(segment).cast("long"), 2 * i)
+    return packed
 
 
 def _grid_points(counts: Column) -> Column:
     """The embedding's own grid point and every point one step away."""
     steps = [counts]
-    for shift in range(0, 64, SEGMENT_BITS):
-        here = F.shiftrightunsigned(counts, shift).bitwiseAND(0xF)
-        steps.append(F.when(here < SEGMENT_BITS, counts + F.lit(1 << shift)))
-        steps.append(F.when(here > 0, counts - F.lit(1 << shift)))
+    for i, (_, size) in enumerate(SEGMENTS):
+        here, one = F.shiftrightunsigned(counts, 2 * i).bitwiseAND(3), F.lit(1 << 2 * i).cast("long")
+        steps += [F.when(here < size, counts + one), F.when(here > 0, counts - one)]
     return F.array_compact(F.array(*steps))
 
 
