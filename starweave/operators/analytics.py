@@ -206,7 +206,7 @@ def product_co_purchase(facts: DataFrame, min_customers: int = 2, salt_buckets:
         "customer_id",
         "report_period",
         F.col("product_id").alias("product_a"),
-        (F.abs(F.hash("product_id")) % salt_buckets).alias("_salt"),
+        F.pmod(F.hash("product_id"), F.lit(salt_buckets)).alias("_salt"),
     )
     right = b.select(
         "customer_id",

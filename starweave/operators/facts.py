@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,16 +34,11 @@ FACT_PUBLIC = [
 FACT_STORED = FACT_PUBLIC + ["first_arrived_at", "last_arrived_at", "created_month", "key_bucket"]
 # The stored fact is partitioned by creation month and a hash bucket of the customer, so a
 # batch of (mostly recent, partly late) deliveries rewrites only the partitions it touches.
-# The bucket count (session setting starweave.fact.buckets) must stay fixed for a warehouse;
-# raise it with the data volume so a (month, bucket) partition stays a modest rewrite.
+# A warehouse stores its bucket count when it is created, so later runs can't change it.
+# Choose it by data volume so that a (month, bucket) partition stays a modest rewrite.
 FACT_PARTITIONS = ["created_month", "key_bucket"]
 DEFAULT_FACT_BUCKETS = 4
 
-
-def fact_buckets() -> int:
-    spark = SparkSession.getActiveSession()
-    value = spark.conf.get("starweave.fact.buckets", None) if spark is not None else None
-    return int(value) if value else DEFAULT_FACT_BUCKETS
 FACT_SCHEMA = T.StructType(
     [
         T.StructField("order_id", T.LongType(), True),
@@ -65,10 +60,10 @@ _NATURAL = [*CRAFTSMAN.key, *PRODUCT.key, *CUSTOMER.key, "order_created_date"]
 _FAR_FUTURE_DAYS = 10**9
 
 
-def key_bucket(customer_id: str | Column = "customer_id") -> Column:
+def key_bucket(customer_id: str | Column = "customer_id", buckets: int = DEFAULT_FACT_BUCKETS) -> Column:
     """Hash bucket of a customer id, the second partition level of the stored fact."""
     c = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    return F.pmod(F.xxhash64(c), F.lit(fact_buckets())).cast("int")
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 def partition_filter(pairs: list[tuple[str, int]]) -> Column:
@@ -162,7 +157,9 @@ def resolve_facts(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def upsert_facts(existing: DataFrame, batch_candidates: DataFrame, max_order_id: int, stamp: Column) -> DataFrame:
+def upsert_facts(
+    existing: DataFrame, batch_candidates: DataFrame, max_order_id: int, stamp: Column, buckets: int = DEFAULT_FACT_BUCKETS
+) -> DataFrame:
     """Merge mapped fact candidates of a batch into the stored facts of the months it touches.
 
     ``existing`` must hold every stored fact (with ``changed_at``) of those
@@ -212,7 +209,7 @@ def upsert_facts(existing: DataFrame, batch_candidates: DataFrame, max_order_id:
     full = (
         kept.unionByName(fresh)
         .withColumn("created_month", report_period("order_created_date"))
-        .withColumn("key_bucket", key_bucket())
+        .withColumn("key_bucket", key_bucket(buckets=buckets))
     )
     return full.select(*FACT_STORED, "changed_at")
 
@@ -243,13 +240,16 @@ def order_detail(facts: DataFrame, craftsmen: DataFrame, products: DataFrame, cu
     )
 
 
-def natural_priced(staged: DataFrame) -> DataFrame:
+def natural_priced(staged: DataFrame, with_type: bool = True) -> DataFrame:
     """Facts identified by natural member keys, with price, current product type and month.
 
     Equivalent to ``priced_facts`` for reports that show no surrogate id: the
     natural fact key maps one-to-one to the surrogate one, and the price is part
-    of the product key, so no dimension ids or sorts are needed.
+    of the product key, so no dimension ids or sorts are needed. Only the product
+    type needs a join; leave it out where a report doesn't show categories.
     """
+    if not with_type:
+        return fact_candidates(staged).withColumn("report_period", report_period("order_created_date"))
     types = member_candidates(staged, PRODUCT).select(*PRODUCT.key, "product_type")
     facts = fact_candidates(staged)
     return facts.join(types, list(PRODUCT.key), "inner").withColumn(
@@ -263,7 +263,3 @@ def priced_facts(facts: DataFrame, products: DataFrame) -> DataFrame:
     return facts.select(*FACT_PUBLIC).join(p, "product_id", "inner").withColumn(
         "report_period", report_period("order_created_date")
     )
-
-
-def member_spec(name: str) -> MemberSpec:
-    return {s.table: s for s in (CRAFTSMAN, PRODUCT, CUSTOMER)}[name]

@@ -23,7 +23,7 @@ from starweave.plans import warehouse
 from starweave.plans.star import Star, build_star
 from starweave.plans.warehouse import Warehouse
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
-from starweave.session import configure, new_run_dir
+from starweave.session import configure, job_dir, new_run_dir
 from starweave.sources.feeds import read_feeds
 from starweave.sources.storage import TableStore
 
@@ -101,20 +101,20 @@ def sales_by_customer(spark: SparkSession, source_dir: str) -> DataFrame:
 NATURAL_CUSTOMER = CUSTOMER.key
 
 
-def _natural(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _star(spark, source_dir).natural_priced()
+def _natural(spark: SparkSession, source_dir: str, with_type: bool = True) -> DataFrame:
+    return _star(spark, source_dir).natural_priced(with_type)
 
 
 def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_day(_natural(spark, source_dir), NATURAL_CUSTOMER)
+    return reports.sales_by_day(_natural(spark, source_dir, with_type=False), NATURAL_CUSTOMER)
 
 
 def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_month(_natural(spark, source_dir), NATURAL_CUSTOMER)
+    return reports.sales_by_month(_natural(spark, source_dir, with_type=False), NATURAL_CUSTOMER)
 
 
 def sales_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.sales_by_year(_natural(spark, source_dir), NATURAL_CUSTOMER)
+    return reports.sales_by_year(_natural(spark, source_dir, with_type=False), NATURAL_CUSTOMER)
 
 
 def sales_by_craftsman(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def top_craftsmen_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def status_counts_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.status_counts_by_month(_natural(spark, source_dir))
+    return reports.status_counts_by_month(_natural(spark, source_dir, with_type=False))
 
 
 def customer_lifetime_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,33 +343,37 @@ def customer_report_as_of(spark: SparkSession, source_dir: str, as_of: dt.dateti
 BACKFILL_MONTHS = ["2023-01", "2023-02", "2023-03"]
 
 
+# The tables hold six years of arrivals; a first load takes them in batches of two years.
+DAYS_PER_BATCH = 730
+
+
 def _load(spark: SparkSession, source_dir: str, name: str, refresh: bool = False) -> Warehouse:
     configure(spark)
     staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
-    root = new_run_dir(spark, name)
+    root = job_dir(spark, name, source_dir)
     after = mart_jobs.refresh_customer_mart if refresh else None
-    return warehouse.load_warehouse(spark, staged, root, after_batch=after)
+    return warehouse.load_warehouse(spark, staged, root, days_per_batch=DAYS_PER_BATCH, after_batch=after)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load all deliveries into a fresh star, day by day, and report the table sizes."""
-    return warehouse.table_sizes(_load(spark, source_dir, "load_warehouse"))
+    """Load all deliveries that the job's star lacks, by arrival day, and report the table sizes."""
+    return warehouse.table_sizes(_load(spark, source_dir, "star"))
 
 
 def refresh_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load day by day, refreshing the touched customer-months after each batch; the final mart."""
-    return mart_jobs.mart(_load(spark, source_dir, "refresh_customer_mart", refresh=True))
+    """Load by arrival day, refreshing the touched customer-months after each batch; the final mart."""
+    return mart_jobs.mart(_load(spark, source_dir, "refreshed_star", refresh=True))
 
 
 def rebuild_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load everything, then empty the mart and its log and rebuild the mart in one pass."""
-    wh = _load(spark, source_dir, "rebuild_customer_mart")
+    wh = _load(spark, source_dir, "star")
     return mart_jobs.rebuild_customer_mart(wh)
 
 
 def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the mart rows of the chosen months from all facts; other months untouched."""
-    wh = _load(spark, source_dir, "backfill_report_months")
+    wh = _load(spark, source_dir, "star")
     mart_jobs.rebuild_customer_mart(wh)
     rows = mart_jobs.backfill_report_months(wh, BACKFILL_MONTHS)
     return rows.select(
@@ -389,12 +393,12 @@ def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-by-month reconciliation of the refreshed mart against the fact table."""
-    return mart_jobs.mart_matches_fact(_load(spark, source_dir, "mart_matches_fact", refresh=True))
+    return mart_jobs.mart_matches_fact(_load(spark, source_dir, "refreshed_star", refresh=True))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++)."""
-    return approx.approx_distinct_customers_by_month(_natural(spark, source_dir), NATURAL_CUSTOMER)
+    return approx.approx_distinct_customers_by_month(_natural(spark, source_dir, with_type=False), NATURAL_CUSTOMER)
 
 
 def approx_completion_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -44,9 +44,9 @@ class Star:
     def facts(self) -> DataFrame:
         return resolve_facts(self.staged, self.dims)
 
-    def natural_priced(self) -> DataFrame:
+    def natural_priced(self, with_type: bool = True) -> DataFrame:
         """One row per fact keyed by natural values (no surrogate ids), priced and typed."""
-        return natural_priced(self.staged)
+        return natural_priced(self.staged, with_type)
 
     def keyed(self, *specs) -> DataFrame:
         """Natural-key priced facts with the surrogate ids of the given dimensions attached.

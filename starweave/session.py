@@ -7,6 +7,7 @@ under the warehouse root the caller chose, which is shared storage on a cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -22,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Raise this when stored tables change, so that jobs don't continue on older ones.
+TABLE_LAYOUT = 2
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session options the jobs depend on (UTC dates, dynamic overwrite)."""
@@ -44,6 +48,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The folder under the warehouse root where a job on ``source_dir`` continues after a stop."""
+    source = hashlib.sha256(f"{TABLE_LAYOUT}:{source_dir.rstrip('/')}".encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/{name}-{source}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback_root: str | None = None) -> str:
     """Return the reliable checkpoint folder, setting one only when none is configured."""
     sc = spark.sparkContext

@@ -8,7 +8,7 @@ from datetime import date
 
 import pandas as pd
 import pytest
-from conftest import FEED_TABLES, data_dir, duck_rows, spark_rows
+from table_rows import FEED_TABLES, data_dir, duck_rows, spark_rows
 
 from starweave.functions.columns import fold_text_py, most_frequent_text
 from starweave.operators import quality
@@ -100,7 +100,7 @@ def test_report_as_of_equals_report_over_cut_tables(spark):
                                                           "external_orders") else ""
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{d}/{name}.parquet'){where}")
     cur = con.execute(reference_sql("customer_report"))
-    from conftest import canon
+    from table_rows import canon
 
     want = Counter(tuple(canon(v) for v in row) for row in cur.fetchall())
     got = Counter(spark_rows(queries.customer_report_as_of(spark, d)))

@@ -8,7 +8,7 @@ import uuid
 from datetime import date, datetime
 
 import pytest
-from conftest import data_dir
+from table_rows import data_dir
 from pyspark.sql import functions as F
 
 from starweave.operators.facts import FACT_PARTITIONS, FACT_SCHEMA, partition_filter

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, data_dir
+from table_rows import assert_same_rows, data_dir
 
 from starweave.plans import queries
 from starweave.plans.reference_sql import available, reference_sql
