@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
-WORDS_REMEMBERED = 150_000
+WORDS_REMEMBERED = 600_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -200,7 +200,6 @@ def round_trip(model: bytes, text: Column) -> Column:
                     listed = ",".join(map(str, one.tolist())).encode()
                     rows.append((len(one), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
-        codec.known.clear()  # the worker lives on, and other jobs need the memory
 
     return convert(text)
 
@@ -213,6 +212,6 @@ def token_ids(model: bytes, text: Column) -> Column:
         codec = _codecs(model)
         for texts in batches:
             yield pd.Series([ids for part in _portions([t or "" for t in texts]) for ids in codec.encode(part)])
-        codec.known.clear()
+        codec.known.clear()  # the worker lives on, and a pipeline's other stages need the memory
 
     return encode(text)
