@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
-WORDS_REMEMBERED = 600_000
+WORDS_REMEMBERED = 250_000
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -159,7 +159,7 @@ class Codec:
         return self.library.decode([i.tolist() for i in ids], num_threads=1)
 
 
-def _portions(texts: list[str], chars: int = 1 << 21) -> Iterator[list[str]]:
+def _portions(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
     """Consecutive texts of about ``chars`` characters together, so that arrays stay small."""
     part, size = [], 0
     for text in texts:

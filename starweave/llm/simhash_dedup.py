@@ -40,16 +40,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     words = (text or "").encode("utf-8", "surrogatepass").lower().split()  # bytes: only A-Z and ASCII white space
     if not words:
         return 0
-    if len(words) < shingle_words:
-        shingles = [tuple(words)]
-    else:
-        shingles = list(zip(*(words[i:] for i in range(shingle_words)), strict=False))
+    size = min(shingle_words, len(words))
+    count = len(words) - size + 1
     ones = np.zeros(64, dtype=np.int64)
-    for start in range(0, len(shingles), _HASHES_AT_ONCE):
-        part = shingles[start : start + _HASHES_AT_ONCE]
-        hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(s), 42) for s in part), "<u8", len(part))
+    for start in range(0, count, _HASHES_AT_ONCE):
+        part = words[start : start + _HASHES_AT_ONCE + size - 1]
+        shingles = zip(*(part[i:] for i in range(size)), strict=False)
+        hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(s), 42) for s in shingles), "<u8")
         ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    bits = np.packbits(2 * ones > len(shingles), bitorder="little")
+    bits = np.packbits(2 * ones > count, bitorder="little")
     return int(bits.view("<i8")[0])
 
 
