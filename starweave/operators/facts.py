@@ -93,7 +93,7 @@ def _ntz_micros(ts: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), ts)
 
 
-def _preference(arrived: str, completed: str, status: str) -> Column:
+def delivery_preference(arrived: str, completed: str, status: str) -> Column:
     """Ascending order of this struct is the order of preference between deliveries."""
     return F.struct(
         (-_ntz_micros(F.col(arrived))).alias("neg_arrival"),
@@ -112,7 +112,7 @@ def fact_candidates(staged: DataFrame) -> DataFrame:
         .groupBy(*_NATURAL)
         .agg(
             F.min("arrived_at").alias("first_arrived_at"),
-            F.min(_preference("arrived_at", "order_completion_date", "order_status")).alias("_w"),
+            F.min(delivery_preference("arrived_at", "order_completion_date", "order_status")).alias("_w"),
         )
     )
     return agg.select(
@@ -124,7 +124,8 @@ def fact_candidates(staged: DataFrame) -> DataFrame:
     )
 
 
-def _with_member_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+def with_member_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Rows with the surrogate ids of their three members added."""
     out = rows
     for spec in (CRAFTSMAN, PRODUCT, CUSTOMER):
         ids = dims[spec.table].select(spec.id_col, *spec.key)
@@ -134,7 +135,7 @@ def _with_member_ids(rows: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
 
 def map_to_members(candidates: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """Swap the natural member keys of fact candidates for surrogate ids."""
-    mapped = _with_member_ids(candidates, dims)
+    mapped = with_member_ids(candidates, dims)
     return mapped.select(
         *FACT_KEY,
         "first_arrived_at",
@@ -171,12 +172,12 @@ def upsert_facts(
         F.col("order_id").alias("_id"),
         F.col("first_arrived_at").alias("_ef"),
         F.col("changed_at").alias("_ec"),
-        _preference("last_arrived_at", "order_completion_date", "order_status").alias("_ew"),
+        delivery_preference("last_arrived_at", "order_completion_date", "order_status").alias("_ew"),
     )
     c = batch_candidates.select(
         *FACT_KEY,
         F.col("first_arrived_at").alias("_cf"),
-        _preference("last_arrived_at", "order_completion_date", "order_status").alias("_cw"),
+        delivery_preference("last_arrived_at", "order_completion_date", "order_status").alias("_cw"),
     )
     j = e.join(c, FACT_KEY, "full_outer")
     w = (

@@ -5,12 +5,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT
-from starweave.operators.facts import FACT_KEY, fact_usable
+from starweave.operators.facts import FACT_KEY, delivery_preference, fact_usable, with_member_ids
 
 
 class TableCheckError(ValueError):
@@ -82,6 +82,58 @@ def duplicate_fact_keys(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFr
     return agg.where(F.col("source_orders") > 1).select(*FACT_KEY, "source_orders", "deliveries", "sources")
 
 
+# Copies of one row are written out in blocks of this many.
+_COPIES_AT_ONCE = 10_000
+
+
+def resolve_duplicates(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
+    """Every staged row that the fact load can use, with its fact key and an ``outcome``.
+
+    Per fact one row is ``kept``: the latest arrival, then the latest completion date, the
+    smallest status, source and order id, NULL last in each. Further copies of a delivery
+    (equal source, order id and arrival) are a ``repeated_row``. The rest are an
+    ``older_delivery`` of the order that was kept, or an ``other_order``.
+
+    Copies are counted before any shuffle and written out again in blocks at the end, so
+    a row repeated very often, or a fact claimed by very many rows, spreads over tasks.
+    """
+    delivery = ["source", "order_id", "arrived_at"]
+    values = ["order_completion_date", "order_status"]
+    keys = [*CRAFTSMAN.key, *PRODUCT.key, *CUSTOMER.key, "order_created_date"]
+    rows = with_member_ids(staged.where(fact_usable(staged)).select(*delivery, *keys, *values), dims)
+    distinct = rows.groupBy(*FACT_KEY, *delivery, *values).agg(F.count(F.lit(1)).alias("_copies"))
+    rank = F.struct(
+        delivery_preference("arrived_at", *values).alias("values"),
+        "source",
+        F.col("order_id").isNull().alias("order_null"),
+        "order_id",
+    )
+    ranked = distinct.withColumn("_rank", rank)
+    winners = ranked.groupBy(*FACT_KEY).agg(F.min("_rank").alias("_best"))
+    versions = Window.partitionBy(*FACT_KEY, *delivery)
+    ranked = ranked.withColumn("_first", F.min("_rank").over(versions) == F.col("_rank")).join(winners, FACT_KEY)
+    same_order = (F.col("source") == F.col("_best.source")) & F.col("order_id").eqNullSafe(F.col("_best.order_id"))
+    blocks = ranked.select(
+        *delivery,
+        *FACT_KEY,
+        *values,
+        "_copies",
+        F.when(~F.col("_first"), "repeated_row")
+        .when(F.col("_rank") == F.col("_best"), "kept")
+        .when(same_order, "older_delivery")
+        .otherwise("other_order")
+        .alias("_outcome"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("_copies") - 1, F.lit(_COPIES_AT_ONCE).cast("long"))).alias("_from"),
+    ).repartition(*delivery, "_from")
+    last = F.least(F.col("_from") + _COPIES_AT_ONCE, F.col("_copies")) - 1
+    return blocks.withColumn("_copy", F.explode(F.sequence("_from", last))).select(
+        *delivery,
+        *FACT_KEY,
+        *values,
+        F.when(F.col("_copy") > 0, "repeated_row").otherwise(F.col("_outcome")).alias("outcome"),
+    )
+
+
 def feed_load_reconciliation(
     order_tables: dict[int, DataFrame], unmatched: DataFrame, staged: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starweave.operators import analytics, approx, changes, history, identity, quality, reports, segments, staging
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec, member_candidates
-from starweave.operators.facts import priced_facts
+from starweave.operators.facts import FACT_PUBLIC, priced_facts
 from starweave.plans import mart as mart_jobs
 from starweave.plans import warehouse
 from starweave.plans.star import Star, build_star
@@ -25,7 +25,7 @@ from starweave.plans.warehouse import Warehouse
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
 from starweave.session import configure, job_dir, new_run_dir
 from starweave.sources.feeds import read_feeds
-from starweave.sources.storage import TableStore
+from starweave.sources.storage import write_clustered
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -33,10 +33,17 @@ def _star(spark: SparkSession, source_dir: str) -> Star:
     return build_star(read_feeds(spark, source_dir))
 
 
+def _written(spark: SparkSession, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` as table ``name`` under a fresh run folder and return the written rows."""
+    path = f"{new_run_dir(spark, name)}/{name}"
+    write_clustered(df, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def stage_order_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All deliveries of the four feeds that find their linked rows, conformed."""
+    """All deliveries of the four feeds that find their linked rows, conformed and written to a staging table."""
     configure(spark)
-    return staging.stage_order_feeds(read_feeds(spark, source_dir))
+    return _written(spark, "staging", staging.stage_order_feeds(read_feeds(spark, source_dir)))
 
 
 def unmatched_feed_rows(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,23 +59,24 @@ def preview_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def load_dim_craftsman(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The craftsman dimension after loading every staged row."""
-    return _star(spark, source_dir).member_view("d_craftsman")
+    """The craftsman dimension after loading every staged row, written to its table."""
+    return _written(spark, "d_craftsman", _star(spark, source_dir).member_view("d_craftsman"))
 
 
 def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension after loading every staged row."""
-    return _star(spark, source_dir).member_view("d_product")
+    """The product dimension after loading every staged row, written to its table."""
+    return _written(spark, "d_product", _star(spark, source_dir).member_view("d_product"))
 
 
 def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension after loading every staged row."""
-    return _star(spark, source_dir).member_view("d_customer")
+    """The customer dimension after loading every staged row, written to its table."""
+    return _written(spark, "d_customer", _star(spark, source_dir).member_view("d_customer"))
 
 
 def load_fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The order fact after loading every staged row."""
-    return _star(spark, source_dir).fact_view()
+    """The order fact after loading every staged row, written to a table partitioned by creation month."""
+    facts = _star(spark, source_dir).facts.select(*FACT_PUBLIC, "created_month")
+    return _written(spark, "f_order", facts, partition_by="created_month").select(*FACT_PUBLIC)
 
 
 def order_detail(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,13 +200,6 @@ def product_co_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.product_co_purchase(_star(spark, source_dir).keyed(PRODUCT, CUSTOMER))
 
 
-def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write ``df`` as table ``name`` under a fresh run folder and return the written rows."""
-    store = TableStore(spark, new_run_dir(spark, name))
-    store.replace(name, df, df.schema)
-    return store.read(name, df.schema)
-
-
 def quarantine_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows the load refuses, with the reason, written to a quarantine table."""
     configure(spark)
@@ -219,6 +220,14 @@ def duplicate_fact_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_fact_keys(star.staged, star.dims)
 
 
+def resolve_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All staged rows that claim a fact, kept or rejected with the reason; the rejected get a table of their own."""
+    star = _star(spark, source_dir)
+    resolved = _written(spark, "resolved_rows", quality.resolve_duplicates(star.staged, star.dims))
+    _written(spark, "rejected_duplicates", resolved.where(F.col("outcome") != "kept"))
+    return resolved
+
+
 def feed_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source: rows delivered, dropped, staged, rejected, accepted, and facts reached."""
     configure(spark)

@@ -29,9 +29,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed Parquet dataset."""
-    return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+def write_clustered(df: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
+    """Write ``df`` to the new folder ``path``, each partition in as few files as its size needs."""
+    cols = _as_list(partition_by)
+    if cols:
+        df.hint("rebalance", *[F.col(c) for c in cols]).write.partitionBy(*cols).parquet(path)
+    else:
+        df.write.parquet(path)
 
 
 class TableStore:
@@ -60,20 +64,11 @@ class TableStore:
     def stage(self, name: str, df: DataFrame, partition_by: str | list[str] | None = None) -> str:
         """Write ``df`` to a fresh staging folder and return its path.
 
-        Partitioned content is first clustered on the partition column (spread over
-        a few hash buckets per value), so each partition gets a few files instead
-        of one per task.
+        Partitioned content is first clustered on the partition columns. Spark sizes the
+        tasks at run time: small partitions share one, a large one is split over many.
         """
         path = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
-        cols = _as_list(partition_by)
-        if cols:
-            buckets = int(self.spark.conf.get("starweave.files.per.partition", "2"))
-            spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets))
-            df = df.repartition(*[F.col(c) for c in cols], spread)
-        writer = df.write.mode("errorifexists")
-        if cols:
-            writer = writer.partitionBy(*cols)
-        writer.parquet(path)
+        write_clustered(df, path, partition_by)
         return path
 
     def commit(
