@@ -12,6 +12,7 @@ lost task leaves nothing behind.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,6 +30,8 @@ from starweave.llm import grammar
 
 SHARD_IDS = 2_000_000
 WORDS_REMEMBERED = 600_000
+# Below this, letters are Latin and composed.
+LATIN_END = "\u0250"
 SHARD_SCHEMA = (
     "place long, n_ids long, doc_ids array<long>, doc_sizes array<int>, terminals int, width int, "
     "symbols binary, rules binary, lengths binary"
@@ -36,35 +39,74 @@ SHARD_SCHEMA = (
 
 
 class WordTokenizer:
-    """A tokenizer that remembers the ids of words where white space separates and leaves no ids."""
+    """A tokenizer that remembers the ids of words where white space separates and leaves no ids.
+
+    Most words are letters of a Latin script alone. When all that normalisation and splitting
+    do to them is lower-casing, they skip these slow steps and go straight to the library's merges.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        whole, *parts, nothing = self._encode(["one's two.", "one's", "two", ".", " \n"])
+        whole, *parts, nothing = _encode(self.tokenizer, ["one's two.", "one's", "two", ".", " \n"])
         self.by_word = whole.tolist() == np.concatenate(parts).tolist() and not len(nothing)
+        self.letters = _letters_tokenizer(json.loads(definition))
         self.known: dict[str, bytes] = {"": b""}
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of whole texts."""
         if not self.by_word:
-            return self._encode(texts)
+            return _encode(self.tokenizer, texts)
         split = [t.replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > WORDS_REMEMBERED:
             self.known = {"": b""}
-        new = set().union(*split) - self.known.keys()
-        # A letter and a full stop or comma are always apart, so such words share the ids of their letters.
-        ended = [w for w in new if w[-1] in ".," and w[-2:-1].isalpha()]
-        new = list((new.difference(ended) | {w[:-1] for w in ended} | {".", ","}) - self.known.keys())
-        self.known.update(zip(new, (ids.tobytes() for ids in self._encode(new)), strict=True))
-        self.known.update({w: self.known[w[:-1]] + self.known[w[-1]] for w in ended})
+        self._learn(set().union(*split) - self.known.keys())
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
 
+    def _learn(self, words: set[str]) -> None:
+        # A letter and a full stop or comma are always apart, so such words share the ids of their letters.
+        ended = [w for w in words if w[-1] in ".," and w[-2:-1] < LATIN_END and w[-2:-1].lower().isalpha()]
+        words = (words.difference(ended) | {w[:-1] for w in ended} | {".", ","}) - self.known.keys()
+        if self.letters is not None:
+            lowered = {w: w.lower() for w in words if w.isalpha()}
+            lowered = {w: low for w, low in lowered.items() if low.isascii() or (max(low) < LATIN_END and low.isalpha())}
+            plain = sorted(set(lowered.values()))  # neighbours share merges, which then lie in the processor's cache
+            ids = dict(zip(plain, _word_ids(self.letters, plain), strict=True))
+            self.known.update((w, ids[low]) for w, low in lowered.items())
+            words = words - lowered.keys()
+        rest = sorted(words)
+        self.known.update(zip(rest, _word_ids(self.tokenizer, rest), strict=True))
+        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended])
+
+
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
+    return [np.array(e.ids, dtype="<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+def _word_ids(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """The ids of each word; the library takes them as one text of separate words, which saves most of the overhead."""
+    if not words:
+        return iter(())
+    (found,) = tokenizer.encode_batch([words], add_special_tokens=False, is_pretokenized=True)
+    ids = np.array(found.ids, dtype="<u4").tobytes()
+    ends = np.searchsorted(np.array(found.word_ids, dtype=np.int64), np.arange(1, len(words) + 1)) * 4
+    return (ids[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist(), strict=False))
+
+
+def _letters_tokenizer(definition: dict) -> Tokenizer | None:
+    """The tokenizer without the steps that leave lower-case Latin letters as they are; None if others are left."""
+    normalizer, splitter = definition.get("normalizer") or {}, definition.get("pre_tokenizer") or {}
+    cleaning = [n if n["type"] == "Replace" else n["type"] for n in normalizer.get("normalizers", [])]
+    spaces = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+    parts = splitter.get("pretokenizers", [])
+    if cleaning != ["NFC", spaces, "Lowercase"] or [p["type"] for p in parts] != ["Split", "ByteLevel"]:
+        return None
+    if "|[\\p{L}]+|" not in parts[0]["pattern"].get("Regex", "") or parts[1]["add_prefix_space"] or parts[1]["use_regex"]:
+        return None
+    return Tokenizer.from_str(json.dumps(definition | {"normalizer": None, "pre_tokenizer": parts[1]}))
+
 
 _TOKENIZERS: dict[bytes, WordTokenizer] = {}
 

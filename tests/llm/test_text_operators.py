@@ -17,7 +17,7 @@ from starweave.llm import (
     token_files,
 )
 
-ODD = ["", " ", "\n", "▁", "  a  b", "é中文😀\x00", "<s> </s> <unk>", "a\r\n\tb", "1234.,'s", "x" * 5000]
+ODD = ["", " ", "\n", "▁", "  a  b", "é中文😀\x00", "<s> </s> <unk>", "a\r\n\tb", "1234.,'s", "İ. ÉÀ, Σς. क़. ﬁn.", "x" * 5000]
 
 
 def tokenizer_file(name):
