@@ -22,12 +22,6 @@ def month_index(period: str | Column) -> Column:
     return F.substring(p, 1, 4).cast("int") * 12 + F.substring(p, 6, 2).cast("int") - 1
 
 
-def period_of_index(idx: Column) -> Column:
-    year = F.floor(idx / 12).cast("int")
-    month = (idx % 12 + 1).cast("int")
-    return F.format_string("%04d-%02d", year, month)
-
-
 def customer_lifetime_summary(detail: DataFrame) -> DataFrame:
     """Per customer: active span, months, orders, revenue, average order, finished share, favourite category."""
     return detail.groupBy("customer_id").agg(
@@ -185,14 +179,14 @@ def customer_age_band_spend(priced: DataFrame, customer_key: tuple[str, ...] = (
     )
 
 
-def product_co_purchase(facts: DataFrame, min_customers: int = 2, salt_buckets: int = 8) -> DataFrame:
+def product_co_purchase(facts: DataFrame, min_customers: int = 2) -> DataFrame:
     """Product pairs bought together in one customer's month by at least ``min_customers`` customers.
 
     A basket is a customer's distinct products in one month. Products bought by
     fewer than ``min_customers`` customers cannot be in any reported pair, so
-    they are dropped before pairing. The pairing self-join is salted on the
-    first product so that one large basket is spread over several tasks, and
-    pair counts are combined map-side before the shuffle.
+    they are dropped before pairing. Most baskets are tiny; adaptive execution
+    splits a partition with a large one, and pair counts are combined map-side
+    before the shuffle.
     """
     baskets = facts.select(
         "customer_id", report_period("order_created_date").alias("report_period"), "product_id"
@@ -202,21 +196,10 @@ def product_co_purchase(facts: DataFrame, min_customers: int = 2, salt_buckets:
     )
     eligible = support.where(F.col("_buyers") >= min_customers).select("product_id")
     b = baskets.join(eligible, "product_id", "left_semi")
-    left = b.select(
-        "customer_id",
-        "report_period",
-        F.col("product_id").alias("product_a"),
-        F.pmod(F.hash("product_id"), F.lit(salt_buckets)).alias("_salt"),
-    )
-    right = b.select(
-        "customer_id",
-        "report_period",
-        F.col("product_id").alias("product_b"),
-        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"),
-    )
-    pairs = left.join(right, ["customer_id", "report_period", "_salt"], "inner").where(
-        F.col("product_a") < F.col("product_b")
-    )
+    basket = ["customer_id", "report_period"]
+    left = b.select(*basket, F.col("product_id").alias("product_a"))
+    right = b.select(*basket, F.col("product_id").alias("product_b"))
+    pairs = left.join(right, basket, "inner").where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("baskets"), F.count_distinct("customer_id").alias("customers")
     )

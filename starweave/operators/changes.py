@@ -89,9 +89,11 @@ def affected_customer_months(
     """Customer-months touched by the changes of arrival day ``day``, with the first cause.
 
     Causes in order: the fact itself, then its customer, craftsman or product member.
-    Facts are those loaded by the end of ``day``.
+    Facts are those loaded by the end of ``day``, and later deliveries are left out
+    from the start: they change nothing on that day.
     """
     d = F.lit(day).cast("date")
+    staged = staged.where(utc_date("arrived_at") <= d)
     loaded = facts.where(utc_date("first_arrived_at") <= d).select(
         "customer_id", "craftsman_id", "product_id", "order_created_date"
     )
