@@ -103,6 +103,25 @@ def test_main_text_without_boilerplate_and_templates(spark):
     assert found[9].startswith("Our shop since 1990\nA & B 9"), "a page without a site has no template"
 
 
+def page_texts(spark, sources):
+    rows = [(i, f"http://x.example/{i}", html) for i, html in enumerate(sources)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    return {r.page_id: r.text for r in found.collect()}
+
+
+def test_boxes_that_recur_inside_articles_are_template(spark):
+    words = [f"Own text {i}, which only this page has" for i in range(8)]
+    page = (
+        "<article><h1>Title</h1><p>%s</p><div class=cta>Get our app</div><table><tr><td><div>Yes</div><td>%s</table>"
+        "<p>Free to copy</p></article>"
+    )
+    copied = "<article><p>A copied text</p><div class=facts>Its facts</div><p>The end of it</p></article>"
+    found = page_texts(spark, [page % (w, i) for i, w in enumerate(words)] + [copied + f"<p>{i}</p>" for i in range(8)])
+    for i, own in enumerate(words):
+        assert found[i].split("\n") == ["Title", own, "Yes", str(i), "Free to copy"]
+    assert found[9] == "A copied text\nIts facts\nThe end of it", "copies of one article are no template"
+
+
 def test_models_learn_made_up_classes(spark):
     rng = random.Random(5)
     languages = {"aa": "the and of with", "bb": "der und ein nicht"}
