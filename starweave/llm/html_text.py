@@ -270,13 +270,18 @@ def _elements(pages: DataFrame, *columns: Column) -> DataFrame:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """(host, element): keys of elements on at least a fifth of a host's different pages, and on five or more."""
+    """(host, element): keys of elements on five or more different pages of a host.
+
+    Parts of lists and tables must also be on a fifth of the host's pages, because words
+    such as "Yes" recur in the tables of a large site.
+    """
     counts = _elements(pages).groupBy("host", "element").agg(F.count_distinct("copy").alias("pages"))
     ensure_checkpoint_dir(pages.sparkSession)
     counts = counts.where(F.col("pages") >= MIN_PAGES).checkpoint(eager=True)
     total = counts.where(F.col("element").isNull()).select("host", F.col("pages").alias("all_pages"))
     often = counts.where(F.col("element").isNotNull()).join(total, "host")
-    return often.where(F.col("pages") >= MIN_SHARE * F.col("all_pages")).select("host", "element")
+    whole = F.col("element").bitwiseAND(F.lit(1)) == 0
+    return often.where(whole | (F.col("pages") >= MIN_SHARE * F.col("all_pages"))).select("host", "element")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

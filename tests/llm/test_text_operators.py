@@ -122,6 +122,17 @@ def test_boxes_that_recur_inside_articles_are_template(spark):
     assert found[9] == "A copied text\nIts facts\nThe end of it", "copies of one article are no template"
 
 
+def test_rare_blocks_of_a_large_site_are_template(spark, monkeypatch):
+    notice = "<div>Closed on Monday</div>"
+    cells = "<table><tr><td>Yes<td>Part %d</table>"
+    pages = [(notice if i % 10 == 0 else "") + f"<div><p>The page's own long text {i}</p>{cells % i}</div>" for i in range(80)]
+    pages += [f"<p>Text {i} without a table, one of many</p>" for i in range(400)]
+    found = page_texts(spark, pages)
+    assert found[10] == "The page's own long text 10\nYes\nPart 10"
+    monkeypatch.setattr(html_text, "BROADCAST_TEMPLATES", 0)
+    assert page_texts(spark, pages) == found, "joined templates give the same texts"
+
+
 def test_models_learn_made_up_classes(spark):
     rng = random.Random(5)
     languages = {"aa": "the and of with", "bb": "der und ein nicht"}
