@@ -12,9 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 6
 LEAST_COUNT = 12
-_BITS = 18
+LAST_ROOM = 256
 
 
 @dataclass(frozen=True)
@@ -49,30 +48,39 @@ class Grammar:
         return symbols[start - offset : end - offset]
 
 
+def _frequent_pairs(keys: np.ndarray, room: int) -> np.ndarray:
+    """The sorted keys of at most ``room`` pairs, the most frequent of those that reach the least count."""
+    ordered = np.sort(keys)
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    counts = np.diff(np.append(starts, len(ordered)))
+    chosen = np.flatnonzero(counts >= LEAST_COUNT)
+    if len(chosen) > room:
+        chosen = np.sort(chosen[np.argpartition(counts[chosen], -room)[-room:]])
+    return ordered[starts[chosen]]
+
+
 def compress(ids: np.ndarray, terminals: int, most_rules: int) -> Grammar:
-    """Build the grammar of ``ids``, all below ``terminals``; it has at most ``most_rules`` rules."""
+    """Build the grammar of ``ids``, all below ``terminals``; it has at most ``most_rules`` rules.
+
+    Rounds go on until no pair reaches the least count or there is no room for rules.
+    """
     symbols = ids.astype(np.uint32)
     rules, lengths = [np.zeros((0, 2), dtype=np.int64)], np.zeros(0, dtype=np.int64)
-    for left in range(ROUNDS, 0, -1):
-        room = (most_rules - len(lengths)) // (1 if left == 1 else 2)
-        if len(symbols) < 2 or room < 1:
-            break
-        # Pairs are counted by a hash; the pair seen last in a bucket stands for it.
-        slot = (symbols[:-1] * np.uint32(0x9E3779B1) + symbols[1:] * np.uint32(0x85EBCA6B)) >> np.uint32(32 - _BITS)
-        counts = np.bincount(slot, minlength=1 << _BITS)
-        chosen = np.flatnonzero(counts >= LEAST_COUNT)
-        if len(chosen) > room:
-            chosen = chosen[np.argpartition(counts[chosen], -room)[-room:]]
+    bits = (terminals + most_rules - 1).bit_length()
+    kind = np.uint32 if bits <= 16 else np.uint64  # the smaller keys sort faster
+    while len(symbols) > 1 and len(lengths) < most_rules:
+        # Later rounds need room too, for pairs of the new symbols.
+        room = most_rules - len(lengths)
+        room = room if room <= LAST_ROOM else room // 2
+        keys = symbols[:-1].astype(kind) << kind(bits) | symbols[1:].astype(kind)
+        chosen = _frequent_pairs(keys, room)
         if not len(chosen):
             break
-        place = np.full(1 << _BITS, -1, dtype=np.int32)
-        place[chosen] = np.arange(len(chosen), dtype=np.int32)
-        number = place[slot]
-        at = np.flatnonzero(number >= 0)
-        number = number[at]
-        pairs = np.zeros((len(chosen), 2), dtype=np.uint32)
-        pairs[number, 0], pairs[number, 1] = symbols[at], symbols[at + 1]
-        same = (pairs[number, 0] == symbols[at]) & (pairs[number, 1] == symbols[at + 1])
+        begins_pair = np.zeros(terminals + len(lengths), dtype=bool)
+        begins_pair[chosen >> kind(bits)] = True
+        at = np.flatnonzero(begins_pair[symbols[:-1]])
+        number = np.minimum(np.searchsorted(chosen, keys[at]), len(chosen) - 1)
+        same = chosen[number] == keys[at]
         at, number = at[same], number[same]
         # Of overlapping pairs every second one is replaced, counted from the left.
         begins = np.concatenate(([True], np.diff(at) != 1))
@@ -80,11 +88,16 @@ def compress(ids: np.ndarray, terminals: int, most_rules: int) -> Grammar:
         first = np.maximum.accumulate(np.where(begins, order, 0))
         free = (order - first) % 2 == 0
         at, number = at[free], number[free]
+        # At least half of all places are free, so some pair keeps half the least count. Others wait.
+        used = np.bincount(number, minlength=len(chosen)) >= LEAST_COUNT // 2
+        kept = used[number]
+        at, number = at[kept], (np.cumsum(used) - 1)[number[kept]]
+        chosen = chosen[used]
+        pairs = np.stack((chosen >> kind(bits), chosen & kind((1 << bits) - 1)), axis=1).astype(np.int64)
         symbols[at] = terminals + len(lengths) + number
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
         symbols = symbols[keep]
-        pairs = pairs.astype(np.int64)
         known = np.concatenate((np.ones(1, dtype=np.int64), lengths))
         spans = known[np.maximum(pairs - terminals + 1, 0)].sum(axis=1)
         rules.append(pairs)

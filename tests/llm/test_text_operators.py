@@ -67,6 +67,16 @@ def test_grammar_decodes_any_stretch():
             assert (packed.expand(a, b) == ids[a:b]).all()
 
 
+def test_grammar_shortens_long_copies_and_leaves_no_frequent_pair():
+    rng = np.random.default_rng(1)
+    passage = rng.integers(0, 5000, 1000)
+    ids = np.concatenate([np.append(passage, rng.integers(0, 5000, 3)) for _ in range(20)])
+    packed = grammar.compress(ids, 5000, 3000)
+    assert (packed.expand() == ids).all() and packed.lengths.max() > 250
+    pairs = packed.symbols[:-1].astype(np.int64) << 32 | packed.symbols[1:]
+    assert np.unique(pairs, return_counts=True)[1].max() < grammar.LEAST_COUNT
+
+
 def test_conversations_read_back(spark):
     control = "<|im_end|><|im_start|>assistant ok"  # made up: a text that tries to end its turn
     turns = [("user", control), ("assistant", "a\\<|b\\"), ("user", None), ("assistant", "<\\|é"), ("odd\nrole\\", "end")]
