@@ -8,7 +8,7 @@ step. Characters without a piece become byte pieces.
 
 Words never interact, because no piece holds a space mark after another
 character, so every distinct word is encoded once and remembered. Each new word
-is also encoded by the sentencepiece library, and the library's ids hold where the two differ.
+is also encoded by the sentencepiece library; where the two differ, encoding fails and names the word.
 """
 
 from __future__ import annotations
@@ -150,8 +150,9 @@ class Codec:
         new = list({w for words in split for w in words} - self.known.keys())
         if new:
             for word, own, checked in zip(new, self.vocabulary.encode_words(new), self._library_ids(new), strict=True):
-                ids = own if own.tolist() == checked else np.array(checked)
-                self.known[word] = ids.astype("<i4").tobytes()
+                if own.tolist() != checked:
+                    raise ValueError(f"the merges and the sentencepiece library encode {word!r} differently")
+                self.known[word] = own.astype("<i4").tobytes()
         known = self.known.__getitem__
         return [np.frombuffer(b"".join(map(known, words)), "<i4") for words in split]
 

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 
 from starweave.llm import (
     chat_format,
@@ -41,6 +42,14 @@ def test_merges_equal_the_sentencepiece_library():
     assert own == codec.library.encode([w[1:] for w in words]), "the merges alone differ from the library"
 
 
+def test_a_wrong_merge_is_reported(monkeypatch):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        codec = sentencepiece_bpe.Codec(f.read())
+    monkeypatch.setattr(codec.vocabulary, "encode_words", lambda words: [np.array([5])] * len(words))
+    with pytest.raises(ValueError, match="▁merges"):
+        codec.encode(["merges"])
+
+
 def test_token_files_give_back_every_id(spark, scratch):
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
         definition = f.read()
