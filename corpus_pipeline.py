@@ -38,10 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """(doc_id, ids): every document as token ids."""
+    """(doc_id, ids, decoded_sha256): every document as token ids, and the digest of the text decoded from them."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         model = f.read()
-    return docs.select("doc_id", sentencepiece_bpe.token_ids(model, F.col("text")).alias("ids"))
+    coded = docs.select("doc_id", sentencepiece_bpe.token_ids(model, F.col("text")).alias("coded"))
+    return coded.select("doc_id", "coded.*")
 
 
 STAGES = [

@@ -206,13 +206,20 @@ def round_trip(model: bytes, text: Column) -> Column:
 
 
 def token_ids(model: bytes, text: Column) -> Column:
-    """The ids of a text column as an array; null texts give an empty one."""
+    """(ids, decoded_sha256) of a text column: its ids, and the digest of the text decoded from them.
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Null texts count as empty.
+    """
+
+    @F.pandas_udf("ids array<int>, decoded_sha256 string")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codecs(model)
         for texts in batches:
-            yield pd.Series([ids for part in _portions([t or "" for t in texts]) for ids in codec.encode(part)])
+            rows = []
+            for part in _portions([t or "" for t in texts]):
+                ids = codec.encode(part)
+                rows += [(one, hashlib.sha256(t.encode()).hexdigest()) for one, t in zip(ids, codec.decode(ids), strict=True)]
+            yield pd.DataFrame(rows, columns=["ids", "decoded_sha256"])
         codec.known.clear()  # the worker lives on, and a pipeline's other stages need the memory
 
     return encode(text)

@@ -1,5 +1,6 @@
 """Round trips, library comparisons and learnt models, on small made-up rows with odd cases."""
 
+import hashlib
 import os
 import random
 import zlib
@@ -7,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from starweave.llm import (
     chat_format,
     grammar,
@@ -42,6 +44,15 @@ def test_merges_equal_the_sentencepiece_library():
     assert own == codec.library.encode([w[1:] for w in words]), "the merges alone differ from the library"
 
 
+def test_the_pipeline_decodes_what_it_encodes(spark):
+    texts = [None, "", "  a  b\n", "é中文😀", "plain words"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r for r in corpus_pipeline.encode_documents(spark, docs, "").collect()}
+    for i, text in enumerate(texts):
+        assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+        assert bool(found[i].ids) == bool(text)
+
+
 def test_a_wrong_merge_is_reported(monkeypatch):
     with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
         codec = sentencepiece_bpe.Codec(f.read())
