@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starweave.llm import (
+    centroids,
     exact_dedup,
     html_text,
     language_id,
     mixing,
+    ngram_join,
     quality,
     sentencepiece_bpe,
     simhash_dedup,
@@ -94,3 +96,13 @@ def tokenized_documents(spark: SparkSession, source_dir: str, tokenizers: str |
     path = new_run_dir(spark, "token-files")
     token_files.write_token_files(_table(spark, source_dir, "documents"), definition, end_id=1, path=path)
     return token_files.read_token_files(spark, path)
+
+
+def documents_sharing_ngrams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document with the smallest id of those that share 85 % of their four-word shingles, links chained."""
+    return ngram_join.similar_documents(_table(spark, source_dir, "documents"), words_each=4, percent=85)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 64-component vectors of ``embeddings`` in eight clusters, after ten rounds of moving the centroids."""
+    return centroids.cluster(_table(spark, source_dir, "embeddings"), "vec_id", "embedding", size=64, k=8, rounds=10, seed=3)
