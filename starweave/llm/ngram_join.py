@@ -32,6 +32,8 @@ from starweave.operators.components import component_stars
 from starweave.session import ensure_checkpoint_dir
 
 PIVOTS = 3
+# With more documents to compare than this, their texts are picked by a shuffle.
+BROADCAST_IDS = 200_000
 _RANGES = 4
 _ODD, _ODD2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
@@ -68,29 +70,31 @@ class SizeClasses:
         self.percent = percent
         tops = [1]
         while tops[-1] < 1 << 40:
-            tops.append(max(tops[-1] + 1, tops[-1] * 10_000 // percent**2))
+            tops.append(max(tops[-1] + 1, tops[-1] * 1_000_000 // percent**3))
         self.tops = np.array(tops)
 
-    def classes_of(self, size: int) -> list[int]:
-        own = int(np.searchsorted(self.tops, size))
-        return [own, own + 1] if size * 100 // self.percent > self.tops[own] else [own]
+    def differing(self, size: int, other: int) -> int:
+        """The most n-grams that only one of two linked sets of these sizes can have."""
+        return (size + other) * (100 - self.percent) // (100 + self.percent)
 
     def marks(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of the blocks that a set shows in each of its classes."""
+        """Hashes of the blocks that a set shows in its own class, and in the next if linked sets can lie there."""
+        size = len(grams)
+        own, largest = int(np.searchsorted(self.tops, size)), size * 100 // self.percent
         shown = []
-        for kind in self.classes_of(len(grams)):
-            # The most n-grams that only one of two linked sets of this class can have.
-            differing = int(2 * self.tops[kind]) * (100 - self.percent) // (100 + self.percent)
-            if not differing:
+        for kind in (own, own + 1) if largest > self.tops[own] else (own,):
+            top = int(self.tops[kind])
+            if not self.differing(top, top):
                 continue  # only equal sets link
-            blocks = differing + 1 + (differing + 3) // 3
+            blocks = 1 + self.differing(top, top) * 4 // 3
             block = ((grams >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
             ends = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
             sizes = np.diff(ends)
             sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(_mix(grams))))
             marks = _mix(sums[ends[1:]] - sums[ends[:-1]] + np.uint64(kind << 40) + np.arange(blocks, dtype=np.uint64))
             # Any common order of blocks works; large ones are the least likely to agree by chance.
-            shown.append(marks[np.lexsort((marks, sizes))[-(differing + 1) :]])
+            count = self.differing(size, min(top, largest)) + 1
+            shown.append(marks[np.lexsort((marks, sizes))[-count:]])
         return np.concatenate(shown) if shown else np.zeros(0, dtype=np.uint64)
 
 
@@ -131,8 +135,13 @@ def _sets(docs: DataFrame, nodes: DataFrame, words_each: int) -> DataFrame:
             sets = [ngrams(t.as_py(), words_each) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array([_set_id(s) for s in sets], pa.int64()), _lists(sets)], ["node", "grams"])
 
-    texts = keep_ids(docs.select("doc_id", "text"), nodes.select("first_id"))
-    return texts.select("text").mapInArrow(read, "node long, grams array<long>").dropDuplicates(["node"])
+    texts = docs.select("doc_id", "text")
+    if len(nodes.take(BROADCAST_IDS + 1)) <= BROADCAST_IDS:
+        wanted = F.broadcast(nodes.select(F.col("first_id").alias("wanted")))
+        texts = texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    else:
+        texts = keep_ids(texts, nodes.select("first_id"))
+    return texts.select("text").mapInArrow(read, "node long, grams array<long>")
 
 
 def overlaps(rows: np.ndarray, ends: np.ndarray, one: np.ndarray, percent: int) -> np.ndarray:
@@ -226,7 +235,7 @@ def similar_documents(docs: DataFrame, words_each: int = 4, percent: int = 85) -
     shown = once.select("node", F.explode("marks").alias("mark")).repartition(parts, "mark")
     shared = shown.groupBy("mark").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low != high")
     members = shown.join(shared.select("mark").hint("shuffle_hash"), "mark", "left_semi").checkpoint(eager=True)
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("first_id").checkpoint(eager=True)
     sets = _sets(docs, wanted, words_each).checkpoint(eager=True)
     stars = _groups(members, sets, percent)
     rooted = nodes.join(stars, "node", "left").select("node", "first_id", F.coalesce("component", "node").alias("root"))
