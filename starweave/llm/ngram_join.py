@@ -11,8 +11,9 @@ blocks of that product in which a link can lie:
 3. Where documents meet in a block, each is multiplied with one pivot of that block. The
    overlap adds up over ranges of n-grams, and a pair is discarded as soon as its size
    and the ranges left can't reach the bound. Links join the documents into groups.
-4. Blocks whose documents are all in one group are finished. After a few pivots, pairs of
-   different groups that still meet in a block are multiplied too, so no link is lost.
+4. Blocks whose documents are all in one group are finished. Documents of different groups
+   that still meet after a few pivots are multiplied too, in dealt blocks of bounded size,
+   so no link is lost. Such a product returns only links that join groups, never all pairs.
 
 Dense groups of near copies thus need about one product for each document, not one for each pair.
 """
@@ -31,7 +32,10 @@ from starweave.llm.rows import keep_ids
 from starweave.operators.components import component_stars
 from starweave.session import ensure_checkpoint_dir
 
-PIVOTS = 3
+PIVOTS = 2
+BLOCK_SETS = 512
+BLOCK_NGRAMS = 1 << 21
+_COLUMNS = 4_096
 # With more documents to compare than this, their texts are picked by a shuffle.
 BROADCAST_IDS = 200_000
 _RANGES = 4
@@ -193,6 +197,78 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return possible.select("a", "b", "rows", "one").mapInArrow(multiply, "a long, b long")
 
 
+def block_links(ids: list, groups: np.ndarray, sets: list[np.ndarray], first: np.ndarray, percent: int) -> list[tuple]:
+    """Links that join the groups of two blocks of sets, found in the product of their incidence matrices.
+
+    ``first`` is true for the sets of the first block. The product is summed up over ranges of n-grams that
+    both blocks hold; it stops when no pair is left that can reach the bound.
+    """
+    left, right = np.flatnonzero(first), np.flatnonzero(~first)
+    if not len(right):
+        right = left  # a block with itself
+    sizes = np.array([len(s) for s in sets])
+    needed = -(-percent * (sizes[left][:, None] + sizes[right]) // (100 + percent))
+    alive = (groups[left][:, None] != groups[right]) & (np.minimum(sizes[left][:, None], sizes[right]) >= needed)
+    if not alive.any():
+        return []
+    flat = [np.concatenate([sets[i] for i in side]) for side in (left, right)]
+    rows = [np.repeat(np.arange(len(side)), sizes[side]) for side in (left, right)]
+    common = np.intersect1d(np.unique(flat[0]), np.unique(flat[1]), assume_unique=True)
+    overlap = np.zeros(alive.shape, dtype=np.float32)
+    rest = [sizes[side].copy() for side in (left, right)]
+    for start in range(0, len(common), _COLUMNS):
+        columns = common[start : start + _COLUMNS]
+        parts = []
+        for side in range(2):
+            at = np.minimum(np.searchsorted(columns, flat[side]), len(columns) - 1)
+            held = columns[at] == flat[side]
+            part = np.zeros((len(rest[side]), len(columns)), dtype=np.float32)
+            part[rows[side][held], at[held]] = 1
+            rest[side] -= np.bincount(rows[side][held], minlength=len(rest[side]))
+            parts.append(part)
+        overlap += parts[0] @ parts[1].T
+        alive &= overlap + np.minimum(rest[0][:, None], rest[1]) >= needed
+        if not alive.any():
+            return []
+    joined: dict = {}
+
+    def root(group: int) -> int:
+        while group in joined:
+            group = joined[group]
+        return group
+
+    links = []
+    for i, j in np.argwhere(alive & (overlap >= needed)).tolist():
+        one, other = root(int(groups[left[i]])), root(int(groups[right[j]]))
+        if one != other:
+            joined[one] = other
+            links.append((ids[left[i]], ids[right[j]]))
+    return links
+
+
+def _block_products(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between groups that still meet, from the products of all blocks of documents that meet."""
+
+    def multiply(block: pa.Table) -> pa.Table:
+        grams = block.column("grams").combine_chunks()
+        grams = grams.combine_chunks() if isinstance(grams, pa.ChunkedArray) else grams
+        flat, ends = grams.flatten().to_numpy().view(np.uint64), np.cumsum(grams.value_lengths().to_numpy())
+        first = block.column("part").to_numpy() == block.column("low").to_numpy()
+        links = block_links(block.column("node").to_pylist(), block.column("group").to_numpy(), np.split(flat, ends[:-1]), first, percent)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+    lowest = members.groupBy("mark").agg(F.min("node").alias("b"))
+    families = component_stars(members.join(lowest, "mark").select(F.col("node").alias("a"), "b"))
+    rows = members.select("node", "group").distinct().join(families, "node", "left").join(sets, "node")
+    rows = rows.select("node", "group", F.coalesce("component", "node").alias("family"), "grams")
+    count = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum(F.size("grams")) / BLOCK_NGRAMS)
+    parts = rows.groupBy("family").agg(F.ceil(count).cast("int").alias("parts"))
+    dealt = rows.join(parts, "family").withColumn("part", F.pmod(F.hash("node"), "parts"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("family", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "node", "group", "grams")
+    return dealt.groupBy("family", "low", "high").applyInArrow(multiply, "a long, b long")
+
+
 def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) of every linked set but the smallest of its component."""
     stars = None
@@ -202,20 +278,20 @@ def _groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             pivot = F.min_by(F.struct("node", "group"), F.xxhash64("node", F.lit(turn))).alias("pivot")
             others = members.groupBy("mark").agg(pivot).select("mark", F.col("pivot.node").alias("b"), F.col("pivot.group").alias("other"))
             met = members.join(others, "mark").where(F.col("group") != F.col("other"))
+            links = _linked(met.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
         else:
-            others = members.select("mark", F.col("node").alias("b"), F.col("group").alias("other"))
-            met = members.join(others, "mark").where(F.col("group") < F.col("other"))
-        links = _linked(met.select(F.col("node").alias("a"), "b").distinct(), sets, percent)
+            links = _block_products(members, sets, percent)
         if stars is not None:
             links = links.unionByName(stars.toDF("a", "b"))
         stars = component_stars(links)
+        if turn == PIVOTS:
+            return stars
         # Blocks whose documents are in one group by now need no further products.
         grouped = members.join(stars, "node", "left").select("mark", "node", F.coalesce("component", "node").alias("group"))
         several = grouped.groupBy("mark").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        if turn == PIVOTS or several.isEmpty():
+        if several.isEmpty():
             return stars
         members = grouped.join(several.select("mark"), "mark", "left_semi").checkpoint(eager=True)
-    return stars
 
 
 def similar_documents(docs: DataFrame, words_each: int = 4, percent: int = 85) -> DataFrame:
