@@ -38,7 +38,7 @@ def test_month_filter_reaches_the_fact_scan(spark, scratch):
          f"2024-0{1 + i % 3}", i % 2, datetime(2024, 6, 1))
         for i in range(6)
     ]
-    store.replace("f_order", spark.createDataFrame(rows, FACT_SCHEMA), FACT_SCHEMA, partition_by=FACT_PARTITIONS)
+    store.replace("f_order", spark.createDataFrame(rows, FACT_SCHEMA), partition_by=FACT_PARTITIONS)
     df = store.read("f_order", FACT_SCHEMA).where(partition_filter([("2024-02", 1)]))
     plan = _plan(df)
     assert "PartitionFilters: [" in plan and "2024-02" in plan and "key_bucket" in plan.split("PartitionFilters")[1]
