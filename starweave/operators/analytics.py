@@ -133,6 +133,28 @@ def late_delivery_report(deliveries: DataFrame) -> DataFrame:
     return agg.withColumn("late_share", (F.col("late_deliveries") / F.col("deliveries")).cast("double"))
 
 
+def report_month_completeness(priced: DataFrame) -> DataFrame:
+    """How much of each creation month was known by the end of each month in which some of it arrived.
+
+    A fact becomes known with its first delivery. ``orders`` and ``revenue`` add up from the first
+    month on, so a period's last row has all of it.
+    """
+    known = priced.groupBy("report_period", report_period(utc_date("first_arrived_at")).alias("known_by")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("product_price").alias("revenue")
+    )
+    # One row for each month in which a period grew: a window holds a few dozen.
+    period = Window.partitionBy("report_period")
+    so_far = period.orderBy("known_by").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("revenue").over(period)
+    return known.select(
+        "report_period",
+        "known_by",
+        F.sum("orders").over(so_far).alias("orders"),
+        money(F.sum("revenue").over(so_far)).alias("revenue"),
+        F.when(total != 0, F.sum("revenue").over(so_far).cast("double") / total.cast("double")).alias("revenue_share"),
+    )
+
+
 def completion_time_by_category(detail: DataFrame) -> DataFrame:
     """Exact median and spread of completion days per product category and month."""
     d = detail.where(F.col("completion_days").isNotNull())

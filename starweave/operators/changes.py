@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import report_period, utc_date
@@ -127,3 +127,36 @@ def detect_member_changes(staged: DataFrame, spec: MemberSpec, day: dt.date) ->
     same = reduce(lambda a, b: a & b, [F.col(f"_w.{a}").eqNullSafe(F.col(f"_b.{a}")) for a in spec.attrs])
     change = F.when(F.col("_b").isNull(), "new").when(same, "unchanged").otherwise("changed")
     return j.select(*spec.key, *[F.col(f"_w.{a}").alias(a) for a in spec.attrs], change.alias("change"))
+
+
+def open_order_changes(deliveries: DataFrame, first: dt.datetime, second: dt.datetime) -> DataFrame:
+    """Orders that differ between the lists of unfinished orders at two moments: new, changed or gone.
+
+    An order's state is its latest delivery up to the moment. It is unfinished with any status other
+    than ``done``; without a status it is on no list. Both states come from one pass.
+    """
+    values = ["order_status", "order_created_date", "order_completion_date"]
+
+    def state(moment: dt.datetime) -> Column:
+        arrived = F.col("arrived_at") <= F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+        return F.max(F.when(arrived, F.struct("arrived_at", *values)))
+
+    states = deliveries.groupBy("source", "order_id").agg(state(first).alias("old"), state(second).alias("new"))
+    was, is_now = (F.coalesce(F.col(f"{c}.order_status") != "done", F.lit(False)) for c in ("old", "new"))
+    same = reduce(lambda a, b: a & b, [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in values])
+    change = F.when(is_now & ~was, "new").when(was & ~is_now, "gone").when(was & ~same, "changed")
+    return states.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        "source", "order_id", "change", F.col("old.order_status").alias("old_status"), F.col("new.order_status").alias("new_status")
+    )
+
+
+def restated_rows(before: DataFrame, after: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
+    """Keys whose row is new or differs between two versions of a report, with the names of the columns that differ."""
+    old = before.select(*key, F.struct(*columns).alias("old"))
+    both = after.select(*key, F.struct(*columns).alias("new")).join(old, key, "left")
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in columns]))
+    is_new = F.col("old").isNull()
+    names = F.when(is_new, F.array().cast("array<string>")).otherwise(differing)
+    return both.select(*key, F.when(is_new, "new").otherwise("changed").alias("change"), names.alias("changed_columns"), "old", "new").where(
+        (F.col("change") == "new") | (F.size("changed_columns") > 0)
+    )

@@ -134,6 +134,30 @@ def resolve_duplicates(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFra
     )
 
 
+def superseded_facts(staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame) -> DataFrame:
+    """Facts that are the latest state of no source order, because a key value changed between its deliveries.
+
+    Reports count such a purchase twice. ``source_orders`` counts the orders that once were in the fact,
+    ``replaced_by`` is the fact where they are now, the smallest if they went to several.
+    """
+    keys = [*CRAFTSMAN.key, *PRODUCT.key, *CUSTOMER.key, "order_created_date"]
+    rows = staged.where(fact_usable(staged)).select("source", F.col("order_id").alias("source_order"), "arrived_at", *keys)
+    ids = facts.select(F.col("order_id").alias("fact"), *FACT_KEY)
+    # Deliveries of one order are few, and are combined before any of them meets another order's.
+    found = with_member_ids(rows, dims).join(ids, FACT_KEY).groupBy("source", "source_order", "fact").agg(F.max("arrived_at").alias("at"))
+    order = ["source", "source_order"]
+    latest = found.groupBy(*order).agg(F.max(F.struct("at", (-F.col("fact")).alias("minus_fact"))).alias("latest"))
+    traced = found.join(latest, found["source"].eqNullSafe(latest["source"]) & found["source_order"].eqNullSafe(latest["source_order"]))
+    current = -F.col("latest.minus_fact")
+    gone = traced.groupBy("fact").agg(
+        F.count(F.lit(1)).alias("source_orders"), F.min(current).alias("replaced_by"), F.max(current == F.col("fact")).alias("in_use")
+    ).where(~F.col("in_use"))
+    prices = dims[PRODUCT.table].select("product_id", "product_price")
+    return facts.join(gone, facts["order_id"] == gone["fact"]).join(prices, "product_id").select(
+        "order_id", "customer_id", "craftsman_id", "product_id", "order_created_date", "product_price", "source_orders", "replaced_by"
+    )
+
+
 def feed_load_reconciliation(
     order_tables: dict[int, DataFrame], unmatched: DataFrame, staged: DataFrame, dims: dict[str, DataFrame]
 ) -> DataFrame:

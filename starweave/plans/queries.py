@@ -19,7 +19,7 @@ from starweave.operators import analytics, approx, changes, history, identity, q
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec, member_candidates
 from starweave.operators.facts import FACT_PUBLIC, priced_facts
 from starweave.plans import mart as mart_jobs
-from starweave.plans import warehouse
+from starweave.plans import type2, warehouse
 from starweave.plans.star import Star, build_star
 from starweave.plans.warehouse import Warehouse
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
@@ -189,6 +189,11 @@ def completion_time_by_category(spark: SparkSession, source_dir: str) -> DataFra
     return analytics.completion_time_by_category(_natural_detail(spark, source_dir))
 
 
+def report_month_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each report month had arrived by the end of each later month, to decide when to close it."""
+    return analytics.report_month_completeness(_natural(spark, source_dir, with_type=False))
+
+
 def customer_age_band_spend(spark: SparkSession, source_dir: str) -> DataFrame:
     star = _star(spark, source_dir)
     birthdays = member_candidates(star.staged, CUSTOMER).select(*CUSTOMER.key, "customer_birthday")
@@ -228,6 +233,12 @@ def resolve_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolved
 
 
+def superseded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facts that no order's latest delivery supports any more; reports count those purchases twice."""
+    star = _star(spark, source_dir)
+    return quality.superseded_facts(star.staged, star.dims, star.facts)
+
+
 def feed_load_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per source: rows delivered, dropped, staged, rejected, accepted, and facts reached."""
     configure(spark)
@@ -276,6 +287,15 @@ def product_type_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return _member_history(spark, source_dir, PRODUCT)
 
 
+def craftsman_address_history_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Craftsmen and customers that moved to a new address, per month."""
+    moved = [
+        history.moves(_member_history(spark, source_dir, spec), list(spec.key), address)
+        for spec, address in ((CRAFTSMAN, "craftsman_address"), (CUSTOMER, "customer_address"))
+    ]
+    return history.moves_by_month(*moved)
+
+
 def product_price_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products sold at more than one price, each price a separate member."""
     star = _star(spark, source_dir)
@@ -297,6 +317,14 @@ def order_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
 CHANGE_WATERMARK = dt.datetime(2025, 7, 1, 0, 0, 0)
 CHANGE_DAY = dt.date(2025, 3, 15)
 AS_OF = dt.datetime(2024, 12, 31, 23, 59, 59, 999999)
+# Two month ends that reports compare.
+MONTH_ENDS = (dt.datetime(2025, 2, 28, 23, 59, 59, 999999), dt.datetime(2025, 3, 31, 23, 59, 59, 999999))
+
+
+def open_order_changes(spark: SparkSession, source_dir: str, moments: tuple[dt.datetime, dt.datetime] = MONTH_ENDS) -> DataFrame:
+    """Orders that are new, changed or gone between the lists of unfinished orders at two month ends."""
+    configure(spark)
+    return changes.open_order_changes(staging.raw_deliveries(read_feeds(spark, source_dir)), *moments)
 
 
 def changed_orders_since(spark: SparkSession, source_dir: str, watermark: dt.datetime = CHANGE_WATERMARK) -> DataFrame:
@@ -356,12 +384,16 @@ BACKFILL_MONTHS = ["2023-01", "2023-02", "2023-03"]
 DAYS_PER_BATCH = 730
 
 
-def _load(spark: SparkSession, source_dir: str, name: str, refresh: bool = False) -> Warehouse:
+def _staged(spark: SparkSession, source_dir: str) -> DataFrame:
     configure(spark)
-    staged = staging.stage_order_feeds(read_feeds(spark, source_dir))
-    root = job_dir(spark, name, source_dir)
+    return staging.stage_order_feeds(read_feeds(spark, source_dir))
+
+
+def _load(spark: SparkSession, source_dir: str, name: str, refresh: bool = False) -> Warehouse:
+    """The star of the job ``name``, loaded with all deliveries; every job keeps one of its own."""
     after = mart_jobs.refresh_customer_mart if refresh else None
-    return warehouse.load_warehouse(spark, staged, root, days_per_batch=DAYS_PER_BATCH, after_batch=after)
+    root = job_dir(spark, name, source_dir)
+    return warehouse.load_warehouse(spark, _staged(spark, source_dir), root, days_per_batch=DAYS_PER_BATCH, after_batch=after)
 
 
 def load_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,13 +408,13 @@ def refresh_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rebuild_customer_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load everything, then empty the mart and its log and rebuild the mart in one pass."""
-    wh = _load(spark, source_dir, "star")
+    wh = _load(spark, source_dir, "rebuilt_star")
     return mart_jobs.rebuild_customer_mart(wh)
 
 
 def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the mart rows of the chosen months from all facts; other months untouched."""
-    wh = _load(spark, source_dir, "star")
+    wh = _load(spark, source_dir, "backfilled_star")
     mart_jobs.rebuild_customer_mart(wh)
     rows = mart_jobs.backfill_report_months(wh, BACKFILL_MONTHS)
     return rows.select(
@@ -402,7 +434,54 @@ def backfill_report_months(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_matches_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Month-by-month reconciliation of the refreshed mart against the fact table."""
-    return mart_jobs.mart_matches_fact(_load(spark, source_dir, "refreshed_star", refresh=True))
+    return mart_jobs.mart_matches_fact(_load(spark, source_dir, "reconciled_star", refresh=True))
+
+
+def load_type2_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact with the addresses and category in force when it first arrived, from a star with Type 2 histories."""
+    staged = _staged(spark, source_dir)
+    root = job_dir(spark, "type2_star", source_dir)
+    wh = warehouse.load_warehouse(
+        spark, staged, root, days_per_batch=DAYS_PER_BATCH, after_batch=lambda loaded: type2.extend_histories(loaded, staged)
+    )
+    return type2.facts_with_versions(wh)
+
+
+# The feed that was down while the others were loaded.
+DELAYED_SOURCE = 3
+
+
+def load_delayed_feed(spark: SparkSession, source_dir: str, source: int = DELAYED_SOURCE) -> DataFrame:
+    """Catch up one feed after all others: older deliveries overwrite nothing newer, and the mart follows."""
+    staged = _staged(spark, source_dir)
+    refresh = mart_jobs.refresh_customer_mart
+    root = job_dir(spark, "delayed_star", source_dir)
+    wh = warehouse.load_warehouse(spark, staged.where(F.col("source") != source), root, days_per_batch=DAYS_PER_BATCH, after_batch=refresh)
+    warehouse.load_delivery_batch(wh, staged.where(F.col("source") == source), f"feed-{source}", refresh)
+    return wh.facts().select(*FACT_PUBLIC)
+
+
+def mart_restatements(spark: SparkSession, source_dir: str, moments: tuple[dt.datetime, dt.datetime] = MONTH_ENDS) -> DataFrame:
+    """The customer-months whose published figures changed between the mart's versions of two month ends."""
+    staged = _staged(spark, source_dir)
+    root = job_dir(spark, "restated_star", source_dir)
+    for moment in moments:
+        wh = Warehouse(spark, root)
+        if mart_jobs.published_version(wh, moment) is None:
+            arrived = F.col("arrived_at") <= F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+            warehouse.load_warehouse(spark, staged.where(arrived), root, days_per_batch=3650, after_batch=mart_jobs.refresh_customer_mart)
+            mart_jobs.publish(wh, moment)
+    before, after = (mart_jobs.mart(wh, mart_jobs.published_version(wh, moment)) for moment in moments)
+    columns = [c for c in REPORT_COLUMNS if c not in MART_KEY]
+    return changes.restated_rows(before, after, MART_KEY, columns).select(
+        *MART_KEY,
+        "change",
+        "changed_columns",
+        F.col("old.count_order").alias("orders_before"),
+        F.col("new.count_order").alias("orders_after"),
+        F.col("old.customer_money_spent").alias("spend_before"),
+        F.col("new.customer_money_spent").alias("spend_after"),
+    )
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
