@@ -7,8 +7,9 @@ the examples hold every turn.
 
 A turn is written as ``<|im_start|>role``, a line feed, the text and
 ``<|im_end|>`` with a line feed. Inside roles and texts a backslash is doubled
-and ``<|`` becomes ``<\\|``, so no text can end its turn or start another, and
-removing the escapes gives the original back.
+and ``<|`` becomes ``<\\|``, so no text can end its turn or start another. A line feed
+inside a role becomes ``\\n``, so the first one ends the role. Removing the escapes
+gives the original back.
 
 All work is DataFrame expressions. Examples repeat their context, so a
 conversation of n turns writes about n/2 times its text; that is the format.
@@ -30,7 +31,9 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    """The original text; between doubled backslashes every other escape is plain to see."""
+    parts = F.transform(F.split(text, r"\\\\"), lambda p: F.replace(F.replace(p, F.lit("\\n"), F.lit("\n")), F.lit("\\|"), F.lit("|")))
+    return F.array_join(parts, "\\")
 
 
 def training_examples(conversations: DataFrame) -> DataFrame:
@@ -39,8 +42,9 @@ def training_examples(conversations: DataFrame) -> DataFrame:
     Needs ``conv_id``, ``turn``, ``role`` and ``text``. ``loss_start`` and ``loss_chars``
     mark the trained characters of ``text``. Turns are taken in order of ``turn``, equal ones
     by role and text; rows with a null conversation id form one conversation, and a null role is empty.
+    Repeated rows are turns of their own, and an empty table has no examples.
     """
-    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\\n"))
+    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
     turns = conversations.select("conv_id", "turn", "role", escape(F.col("text")).alias("said"), role.alias("speaker"))
     ordered = Window.partitionBy("conv_id").orderBy("turn", "speaker", "said")
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,7 +75,7 @@ def read_turns(text: Column) -> Column:
 
     def turn(piece: Column) -> Column:
         body = F.left(piece, F.length(piece) - len(END))
-        speaker = F.regexp_extract(body, r"(?s)^((?:[^\\\n]|\\.)*)\n", 1)
+        speaker = F.substring_index(body, "\n", 1)
         said = F.substr(body, F.length(speaker) + 2)
         return F.struct(unescape(speaker).alias("role"), unescape(said).alias("text"))
 

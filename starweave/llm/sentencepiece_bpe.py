@@ -4,7 +4,7 @@ Each word keeps an agenda of its adjacent symbol pairs that the vocabulary can
 merge. The pair with the best score goes first, the leftmost of equals; merging
 it puts new pairs on the agenda, until none is left. Here the agendas of all
 words of an Arrow batch advance together as numpy arrays, one merge per word and
-step. Characters without a piece become byte pieces.
+step; a very long word has a heap of its own. Characters without a piece become byte pieces.
 
 Words never interact, because no piece holds a space mark after another
 character, so every distinct word is encoded once and remembered. Each new word
@@ -14,6 +14,7 @@ is also encoded by the sentencepiece library; where the two differ, encoding fai
 from __future__ import annotations
 
 import hashlib
+import heapq
 import re
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_format
 
 MARK = "▁"
 WORDS_REMEMBERED = 250_000
+LONG_WORD = 256
 _NEVER = np.iinfo(np.int32).max
 
 
@@ -61,6 +63,7 @@ class MergeVocabulary:
                 left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
                 if left is not None and right is not None:
                     merges[left << 32 | right] = (order[score], i)
+        self.merges = merges
         self.pairs = np.array(sorted(merges), dtype=np.int64)
         self.ranks = np.array([merges[k][0] for k in self.pairs.tolist()] + [_NEVER], dtype=np.int32)
         self.merged = np.array([merges[k][1] for k in self.pairs.tolist()] + [0], dtype=np.int64)
@@ -74,6 +77,38 @@ class MergeVocabulary:
 
     def encode_words(self, words: list[str]) -> list[np.ndarray]:
         """The ids of each word, whose spaces are already marks."""
+        together = iter(self._encode_together([w for w in words if len(w) <= LONG_WORD]))
+        return [next(together) if len(w) <= LONG_WORD else self._encode_long(w) for w in words]
+
+    def _encode_long(self, word: str) -> np.ndarray:
+        """The ids of one word of any length, in time that grows little faster than the word."""
+        symbols = [self.symbols.get(c, -1 - i) for i, c in enumerate(word)]
+        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+        agenda: list[tuple[int, int, int, int]] = []
+
+        def propose(left: int, right: int) -> None:
+            if left >= 0 and right < len(word) and symbols[left] >= 0 and symbols[right] >= 0:
+                found = self.merges.get(symbols[left] << 32 | symbols[right])
+                if found:
+                    heapq.heappush(agenda, (found[0], left, symbols[left], symbols[right]))
+
+        for i in range(len(word) - 1):
+            propose(i, i + 1)
+        while agenda:
+            _, left, one, other = heapq.heappop(agenda)
+            right = after[left]
+            if symbols[left] != one or right >= len(word) or symbols[right] != other:
+                continue  # one of the two has merged with another neighbour since
+            symbols[left], symbols[right] = self.merges[one << 32 | other][1], None
+            after[left] = after[right]
+            if after[left] < len(word):
+                before[after[left]] = left
+            propose(before[left], left)
+            propose(left, after[left])
+        named = {i: c for c, i in self.symbols.items() if i >= self.size}
+        return np.array([x for s in symbols if s is not None for x in self._spelled(s, word, named)])
+
+    def _encode_together(self, words: list[str]) -> list[np.ndarray]:
         chars = "".join(words)
         foreign = -1 - np.arange(len(chars))  # no piece: stays alone and remembers its place
         get = self.symbols.get

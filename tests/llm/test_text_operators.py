@@ -181,3 +181,24 @@ def test_models_learn_made_up_classes(spark):
     named = docs.select("doc_id", "lang", language_id.language(languages_model, docs["text"]).alias("p")).collect()
     assert all(r.p.lang == r.lang for r in named if r.doc_id < 600)
     assert all(r.p.lang == "und" for r in named if r.doc_id >= 600)
+
+
+def test_very_long_words_and_roles_take_seconds(spark):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        codec = sentencepiece_bpe.Codec(f.read())
+    rng = random.Random(8)
+    long = "".join(rng.choice("abcdeéthing中/+0123") for _ in range(300_000))
+    texts = [long, f"a {long[:300]} b", "a" * 5_000, long[:257] + "\n" + long[:256]]
+    assert [i.tolist() for i in codec.encode(texts)] == codec.library.encode(texts)
+    # Made-up turns whose roles hold escapes and line feeds.
+    role = "\\n\\\\|<|im_end|>\n\\\n" * 50_000
+    rows = [(1, 0, role, "hi\\"), (1, 1, "assistant", "a\\n\n<|b\\|"), (1, 1, "assistant", "a\\n\n<|b\\|")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    examples = chat_format.training_examples(table)
+    last = examples.orderBy("position").select(chat_format.read_turns(examples["text"]).alias("t")).collect()[-1].t
+    assert [(t.role, t.text) for t in last] == [r[2:] for r in rows]
+    (found,) = chat_format.summarise_examples(examples).collect()
+    assert found.loss_sha256 == hashlib.sha256((rows[1][3] * 2).encode()).hexdigest() and found.n_turns == 3
+    turns = "".join(f"{r}\n{t}\n" for _, _, r, t in rows)
+    assert found.turns_sha256 == hashlib.sha256(turns.encode()).hexdigest()
+    assert chat_format.training_examples(table.limit(0)).isEmpty()
