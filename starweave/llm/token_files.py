@@ -16,10 +16,12 @@ import json
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from tokenizers import Tokenizer
 from starweave.llm import grammar
 
 SHARD_IDS = 2_000_000
+BYTES_AT_ONCE = 16_000_000
 WORDS_REMEMBERED = 600_000
 # Below this, letters are Latin and composed.
 LATIN_END = "\u0250"
@@ -41,8 +44,9 @@ SHARD_SCHEMA = (
 class WordTokenizer:
     """A tokenizer that remembers the ids of words where white space separates and leaves no ids.
 
-    Most words are letters of a Latin script alone. When all that normalisation and splitting
-    do to them is lower-casing, they skip these slow steps and go straight to the library's merges.
+    Most words are letters of a Latin script, perhaps with punctuation behind them. When all that
+    normalisation and splitting do to the letters is lower-casing, they skip these slow steps and
+    go straight to the library's merges.
     """
 
     def __init__(self, definition: str):
@@ -54,21 +58,36 @@ class WordTokenizer:
         self.letters = _letters_tokenizer(json.loads(definition))
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of whole texts."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of whole texts, one text after the other, and each text's number of ids."""
+        texts = pc.fill_null(texts, "")
         if not self.by_word:
-            return _encode(self.tokenizer, texts)
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > WORDS_REMEMBERED:
-            self.known = {"": b""}
-        self._learn(set().union(*split) - self.known.keys())
-        known = self.known.__getitem__
-        return [np.frombuffer(b"".join(map(known, words)), "<u4") for words in split]
+            found = _encode(self.tokenizer, texts.to_pylist())
+            return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(ids) for ids in found], dtype=np.int64)
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = split.flatten().dictionary_encode()
+        words = stems = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self.letters is not None:
+            stems = [w.rstrip(punctuation) for w in words]
+            stems = [stem if _ends_apart(stem) else w for w, stem in zip(words, stems, strict=True)]
+        tails = [w[len(stem) :] for w, stem in zip(words, stems, strict=True)]
+        parts = set(stems).union(tails)
+        self._learn(parts - self.known.keys())
+        known = self.known
+        ids = [known[stem] + known[tail] if tail else known[stem] for stem, tail in zip(stems, tails, strict=True)]
+        if len(known) > WORDS_REMEMBERED:  # what these texts lack is rare
+            self.known = {"": b""} | {part: known[part] for part in parts}
+        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+        begins = np.cumsum(sizes) - sizes
+        used = coded.indices.to_numpy(zero_copy_only=False)
+        lengths = sizes[used]
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        # The place of each id among those of the distinct words: its word's begin, plus its place in the word.
+        places = np.repeat(begins[used] - ends[:-1], lengths) + np.arange(ends[-1])
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return np.frombuffer(b"".join(ids), "<u4")[places], np.diff(ends[bounds])
 
     def _learn(self, words: set[str]) -> None:
-        # A letter and a full stop or comma are always apart, so such words share the ids of their letters.
-        ended = [w for w in words if w[-1] in ".," and w[-2:-1] < LATIN_END and w[-2:-1].lower().isalpha()]
-        words = (words.difference(ended) | {w[:-1] for w in ended} | {".", ","}) - self.known.keys()
         if self.letters is not None:
             lowered = {w: w.lower() for w in words if w.isalpha()}
             lowered = {w: low for w, low in lowered.items() if low.isascii() or (max(low) < LATIN_END and low.isalpha())}
@@ -78,7 +97,11 @@ class WordTokenizer:
             words = words - lowered.keys()
         rest = sorted(words)
         self.known.update(zip(rest, _word_ids(self.tokenizer, rest), strict=True))
-        self.known.update([(w, self.known[w[:-1]] + self.known[w[-1]]) for w in ended])
+
+
+def _ends_apart(letters: str) -> bool:
+    """Whether punctuation behind these characters is always apart from them: not behind letters that normalisation ends in a mark."""
+    return letters.isalpha() and (letters.isascii() or (letters[-1] < LATIN_END and letters[-1].lower().isalpha()))
 
 
 def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
@@ -103,6 +126,10 @@ def _letters_tokenizer(definition: dict) -> Tokenizer | None:
     parts = splitter.get("pretokenizers", [])
     if cleaning != ["NFC", spaces, "Lowercase"] or [p["type"] for p in parts] != ["Split", "ByteLevel"]:
         return None
+    # An added token of letters and punctuation could reach over the end of the letters.
+    stems = [token["content"].rstrip(punctuation) for token in definition.get("added_tokens", [])]
+    if any(not stem or stem.isalpha() for stem in stems):
+        return None
     if "|[\\p{L}]+|" not in parts[0]["pattern"].get("Regex", "") or parts[1]["add_prefix_space"] or parts[1]["use_regex"]:
         return None
     return Tokenizer.from_str(json.dumps(definition | {"normalizer": None, "pre_tokenizer": parts[1]}))
@@ -136,6 +163,19 @@ def _shard(place: int, doc_ids: list, ids: list[np.ndarray], terminals: int) ->
     }
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, taken together up to a number of bytes, so that words which recur are looked up once."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str) -> None:
     """Tokenize ``docs`` in ascending ``doc_id`` order and write the shards to the new folder ``path``.
 
@@ -148,13 +188,13 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, path: str)
         place = TaskContext.get().partitionId() << 32
         end = np.array([end_id], dtype="<u4")
         doc_ids, held, size = [], [], 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                doc_ids += part.column(0).to_pylist()
-                for ids in tokenizer.encode([t or "" for t in part.column(1).to_pylist()]):
-                    held.append(np.concatenate((ids, end)))
-                    size += len(ids) + 1
+        for part in _portions(batches):
+            ids, sizes = tokenizer.encode(part.column(1).combine_chunks())
+            ends = np.cumsum(sizes)
+            for doc_id, begin, stop in zip(part.column(0).to_pylist(), (ends - sizes).tolist(), ends.tolist(), strict=True):
+                doc_ids.append(doc_id)
+                held.append(np.concatenate((ids[begin:stop], end)))
+                size += stop - begin + 1
                 if size >= SHARD_IDS:
                     yield _batch(_shard(place, doc_ids, held, terminals))
                     place, doc_ids, held, size = place + 1, [], [], 0

@@ -6,7 +6,9 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from starweave.llm import (
@@ -76,6 +78,21 @@ def test_token_files_give_back_every_id(spark, scratch):
         start += len(ids)
 
 
+def test_words_with_punctuation_get_the_ids_of_the_library(monkeypatch):
+    monkeypatch.setattr(token_files, "WORDS_REMEMBERED", 20)
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        definition = f.read()
+    # Made up: control strings inside words, apostrophes, letters beyond Latin and odd white space.
+    texts = ["foo<|endoftext|> bar.", "don't' a.'s x' ''s", "\u0130stanbul \u0130. \u0958. \u01c5. \u00df!", None, "", " \n ", "a.b.c... 1.5% \u0391\u03a3."]
+    texts += ["<|startoftext|>. a<|endoftext|>b", "x\ty.\r\n caf\u00e9's.'", "e\u0301. \u2260 =\u0338 a\U0001f600!", "foo, foo. Foo! (foo)"]
+    library, ours = Tokenizer.from_str(definition), token_files.WordTokenizer(definition)
+    want = [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for _ in range(2):
+        ids, sizes = ours.encode(pa.array(texts, pa.string()))
+        assert sizes.tolist() == [len(w) for w in want]
+        assert ids.tolist() == sum(want, [])
+
+
 def test_grammar_decodes_any_stretch():
     rng = np.random.default_rng(0)
     for n, kinds in ((0, 1), (1, 1), (7, 1), (3000, 1), (3000, 3), (20_000, 40)):
