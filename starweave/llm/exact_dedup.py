@@ -97,7 +97,8 @@ def _differing_bytes(docs: DataFrame, marks: DataFrame, buckets: DataFrame, hits
         F.col("doc_id").alias("wanted"), F.col("digest").alias("wanted_digest"), F.lit(False).alias("stored")
     )
     texts = docs.select("doc_id", without_spaces(F.col("text")).alias("bytes"))
-    wanted = stored.unionByName(asked).distinct()
+    # Dealt out by id, since one digest may stand for a third of all documents.
+    wanted = stored.unionByName(asked).repartition("wanted").distinct()
     found = (
         texts.join(wanted.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("wanted")))
         .where(F.unhex(F.sha2("bytes", 256)) == F.col("wanted_digest"))
