@@ -3,10 +3,11 @@
 Each source gets a mean repetition rate, its share of the wanted amount of text
 over the text it has. Every document draws its number of copies from a Poisson
 distribution with that mean: a hash of the seed and its id gives a uniform
-number, and the distribution function turns it into a count. The copies are then
-shuffled globally by another hash. The draw needs no state, so a lost task
-repeats it exactly, and a source's amount of text meets its target in
-expectation with a relative error that shrinks as the source grows.
+number, and the distribution function turns it into a count; a high mean is
+reached by several such draws. The copies are then shuffled globally by another
+hash. The draw needs no state, so a lost task repeats it exactly, and a source's
+amount of text meets its target in expectation with a relative error that
+shrinks as the source grows.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from starweave.session import ensure_checkpoint_dir
 
 BROADCAST_SOURCES = 10_000
+# Higher rates are drawn as a sum of draws at rates up to this one, which has the same distribution.
+HIGHEST_RATE = 200
 
 
 def _uniform(*parts: Column) -> Column:
@@ -71,17 +74,22 @@ def mix_sources(
     copies from 1. Documents with a null source form a source of their own, rows that
     repeat an id get the same number of copies, and an empty table gives an empty one.
     """
+    draws = F.greatest(F.ceil(F.col("rate") / HIGHEST_RATE), F.lit(1))
     rates = repetition_rates(docs, weights, epochs).select(
-        F.col("source").alias("rate_source"), _poisson_steps(F.col("rate")).alias("steps")
+        F.col("source").alias("rate_source"), draws.alias("draws"), _poisson_steps(F.col("rate") / draws).alias("steps")
     )
     # Sources are usually few; with very many, the documents are joined by shuffling instead.
     few = len(rates.select("rate_source").take(BROADCAST_SOURCES + 1)) <= BROADCAST_SOURCES
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
-    drawn = packed.withColumn("u", _uniform(F.lit(seed), F.lit("copies"), F.col("doc.doc_id")))
-    joined = drawn.join(
+    joined = packed.join(
         F.broadcast(rates) if few else rates, F.col("doc.source").eqNullSafe(F.col("rate_source"))
     )
-    copies = F.size(F.filter("steps", lambda below: below <= F.col("u")))
+
+    def add_draw(total: Column, draw: Column) -> Column:
+        u = _uniform(F.lit(seed), F.lit("copies"), F.col("doc.doc_id"), draw)
+        return total + F.size(F.filter("steps", lambda below: below <= u))
+
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("draws").cast("int")), F.lit(0), add_draw)
     repeated = (
         joined.select("doc", copies.alias("copies"))
         .where(F.col("copies") > 0)

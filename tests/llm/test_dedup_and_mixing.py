@@ -89,3 +89,15 @@ def test_mixing_meets_target_weights(spark):
     assert abs(counts["big"] - 10_000) < 500 and abs(counts[None] - 10_000) < 800
     assert mixed.select("doc_id", "copy").distinct().count() == mixed.count()
     assert mixed.orderBy("doc_id", "copy").collect() == mixing.mix_sources(docs, weights, copy="copy").orderBy("doc_id", "copy").collect()
+
+
+def test_copies_at_high_rates_follow_a_poisson_distribution(spark):
+    rows = [(i, "x", "en", "tiny") for i in range(400)] + [(400, "y" * 2_000_000, "en", "huge")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    weights = spark.createDataFrame([("tiny", 1.0), ("huge", 1.0)], "source string, weight double")
+    mixed = mixing.mix_sources(docs, weights).where("source = 'tiny'")
+    copies = np.array([r["count"] for r in mixed.groupBy("doc_id").count().collect()])
+    rate = 2_000_400 / 2 / 400
+    assert len(copies) == 400
+    assert abs(copies.mean() / rate - 1) < 0.01
+    assert 0.7 < copies.var() / rate < 1.4
