@@ -15,11 +15,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starweave.operators import analytics, approx, changes, history, identity, quality, reports, segments, staging
+from starweave.operators import analytics, approx, changes, history, identity, quality, reports, segments, similar_names, staging
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec, member_candidates
 from starweave.operators.facts import FACT_PUBLIC, priced_facts
 from starweave.plans import mart as mart_jobs
-from starweave.plans import type2, warehouse
+from starweave.plans import retirement, summaries, type2, warehouse
 from starweave.plans.star import Star, build_star
 from starweave.plans.warehouse import Warehouse
 from starweave.schemas import FEED_SCHEMAS, MART_KEY, ORDER_TABLES, REPORT_COLUMNS
@@ -484,6 +484,19 @@ def mart_restatements(spark: SparkSession, source_dir: str, moments: tuple[dt.da
     )
 
 
+def retire_superseded_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delete the facts that no order's latest delivery supports, and correct the mart; the customer-months that lost any."""
+    wh = _load(spark, source_dir, "retired_star", refresh=True)
+    return retirement.retire_superseded_facts(wh, _staged(spark, source_dir))
+
+
+def month_span_estimates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate customers and completion percentiles of every span of months, from one stored summary per month."""
+    wh = _load(spark, source_dir, "summarised_star")
+    summaries.refresh_month_summaries(wh)
+    return summaries.month_span_estimates(summaries.month_summaries(wh))
+
+
 def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct ordering customers per month (HyperLogLog++)."""
     return approx.approx_distinct_customers_by_month(_natural(spark, source_dir, with_type=False), NATURAL_CUSTOMER)
@@ -511,6 +524,11 @@ def spelling_variant_members(spark: SparkSession, source_dir: str) -> DataFrame:
     return identity.spelling_variant_members(star.customers, star.keyed(CUSTOMER))
 
 
+def similar_customer_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of customer names that one or two typing errors tell apart, with the birthdays both have."""
+    return similar_names.similar_customer_names(member_candidates(_staged(spark, source_dir), CUSTOMER))
+
+
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
     """Person ids grouping customer members linked by folded email or shared source ids."""
     star = _star(spark, source_dir)
