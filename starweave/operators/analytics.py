@@ -201,14 +201,38 @@ def customer_age_band_spend(priced: DataFrame, customer_key: tuple[str, ...] = (
     )
 
 
-def product_co_purchase(facts: DataFrame, min_customers: int = 2) -> DataFrame:
+# A basket with more products is paired in several tasks.
+LARGE_BASKET = 2000
+
+
+def _basket_pairs(baskets: DataFrame, basket: list[str], large: int) -> DataFrame:
+    """(product_a, product_b) with product_a < product_b for the products of each basket.
+
+    The products of a large basket are dealt into portions, each of which meets the whole
+    basket in a task of its own; there are as many portions as the basket is times too large.
+    """
+    sized = baskets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy(*basket)))
+    portions = F.ceil(F.col("size") / large).cast("int")
+
+    def pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        a = left.select(*keys, F.col("product_id").alias("product_a"))
+        b = right.select(*keys, F.col("product_id").alias("product_b"))
+        return a.join(b, keys).where("product_a < product_b").select(*basket, "product_a", "product_b")
+
+    small, big = sized.where(F.col("size") <= large), sized.where(F.col("size") > large)
+    dealt = big.withColumn("portion", F.pmod(F.xxhash64("product_id"), portions).cast("int"))
+    copied = big.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
+    return pairs(small, small, basket).unionByName(pairs(dealt, copied, [*basket, "portion"]))
+
+
+def product_co_purchase(facts: DataFrame, min_customers: int = 2, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Product pairs bought together in one customer's month by at least ``min_customers`` customers.
 
     A basket is a customer's distinct products in one month. Products bought by
     fewer than ``min_customers`` customers cannot be in any reported pair, so
-    they are dropped before pairing. Most baskets are tiny; adaptive execution
-    splits a partition with a large one, and pair counts are combined map-side
-    before the shuffle.
+    they are dropped before pairing. Most baskets are tiny; one of more than
+    ``large_basket`` products is paired in several tasks, and pair counts are
+    combined map-side before the shuffle.
     """
     baskets = facts.select(
         "customer_id", report_period("order_created_date").alias("report_period"), "product_id"
@@ -219,9 +243,7 @@ def product_co_purchase(facts: DataFrame, min_customers: int = 2) -> DataFrame:
     eligible = support.where(F.col("_buyers") >= min_customers).select("product_id")
     b = baskets.join(eligible, "product_id", "left_semi")
     basket = ["customer_id", "report_period"]
-    left = b.select(*basket, F.col("product_id").alias("product_a"))
-    right = b.select(*basket, F.col("product_id").alias("product_b"))
-    pairs = left.join(right, basket, "inner").where(F.col("product_a") < F.col("product_b"))
+    pairs = _basket_pairs(b, basket, large_basket)
     counted = pairs.groupBy("product_a", "product_b").agg(
         F.count(F.lit(1)).alias("baskets"), F.count_distinct("customer_id").alias("customers")
     )
