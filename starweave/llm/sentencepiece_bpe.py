@@ -195,7 +195,7 @@ class Codec:
         return self.library.decode([i.tolist() for i in ids], num_threads=1)
 
 
-def _portions(texts: list[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+def _portions(texts: list[str], chars: int = 1 << 18) -> Iterator[list[str]]:
     """Consecutive texts of about ``chars`` characters together, so that arrays stay small."""
     part, size = [], 0
     for text in texts:
@@ -229,13 +229,12 @@ def round_trip(model: bytes, text: Column) -> Column:
     def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codecs(model)
         for texts in batches:
-            rows = []
             for part in _portions([t or "" for t in texts]):
-                ids = codec.encode(part)
+                ids, rows = codec.encode(part), []
                 for one, decoded in zip(ids, codec.decode(ids), strict=True):
                     listed = ",".join(map(str, one.tolist())).encode()
                     rows.append((len(one), hashlib.sha256(listed).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return convert(text)
 
@@ -250,11 +249,10 @@ def token_ids(model: bytes, text: Column) -> Column:
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         codec = _codecs(model)
         for texts in batches:
-            rows = []
             for part in _portions([t or "" for t in texts]):
                 ids = codec.encode(part)
-                rows += [(one, hashlib.sha256(t.encode()).hexdigest()) for one, t in zip(ids, codec.decode(ids), strict=True)]
-            yield pd.DataFrame(rows, columns=["ids", "decoded_sha256"])
+                rows = [(one, hashlib.sha256(t.encode()).hexdigest()) for one, t in zip(ids, codec.decode(ids), strict=True)]
+                yield pd.DataFrame(rows, columns=["ids", "decoded_sha256"])
         codec.known.clear()  # the worker lives on, and a pipeline's other stages need the memory
 
     return encode(text)
