@@ -18,56 +18,51 @@ from pyspark.sql import functions as F
 
 from starweave.functions.columns import report_period, utc_date
 from starweave.operators.dimensions import CRAFTSMAN, CUSTOMER, PRODUCT, MemberSpec
-from starweave.operators.facts import FACT_KEY, fact_usable
+from starweave.operators.facts import DIGEST_KEY, FACT_KEY, with_digests, with_member_ids
 from starweave.operators.history import change_points
 
 
 def member_change_times(staged: DataFrame, spec: MemberSpec) -> DataFrame:
-    """(natural key, changed_at) for every time a member is created or its attributes change."""
-    rows = staged.where(spec.key_present())
-    per_t = rows.groupBy(*spec.key, "arrived_at").agg(
+    """(digest of the natural key, changed_at) for every time a member is created or its attributes change."""
+    rows = staged.where(spec.key_present()).select(spec.digest(), "arrived_at", *spec.attrs)
+    per_t = rows.groupBy(spec.digest_col, "arrived_at").agg(
         F.max(F.struct(*[F.col(a) for a in spec.attrs])).alias("_w")
     )
-    per_t = per_t.select(*spec.key, "arrived_at", *[F.col(f"_w.{a}").alias(a) for a in spec.attrs])
-    cp = change_points(per_t, list(spec.key), ["arrived_at"], list(spec.attrs))
-    return cp.select(*spec.key, F.col("arrived_at").alias("changed_at"))
+    per_t = per_t.select(spec.digest_col, "arrived_at", *[F.col(f"_w.{a}").alias(a) for a in spec.attrs])
+    cp = change_points(per_t, [spec.digest_col], ["arrived_at"], list(spec.attrs))
+    return cp.select(spec.digest_col, F.col("arrived_at").alias("changed_at"))
 
 
-def fact_change_times(staged: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """(fact key, changed_at) for every time a fact is created or its completion/status changes."""
-    rows = staged.where(fact_usable(staged)).select(
-        *CRAFTSMAN.key, *PRODUCT.key, *CUSTOMER.key, "order_created_date", "order_completion_date",
-        "order_status", "arrived_at",
-    )
-    for spec in (CRAFTSMAN, PRODUCT, CUSTOMER):
-        rows = rows.join(dims[spec.table].select(spec.id_col, *spec.key), list(spec.key), "inner")
+def fact_change_times(staged: DataFrame) -> DataFrame:
+    """(fact's ``DIGEST_KEY``, changed_at) for every time a fact is created or its completion/status changes."""
+    rows = with_digests(staged, "order_completion_date", "order_status", "arrived_at")
     preference = F.struct(
         F.coalesce(-F.unix_date("order_completion_date"), F.lit(10**9)).alias("c"),
         F.col("order_status").isNull().cast("int").alias("n"),
         F.col("order_status").alias("s"),
         F.col("order_completion_date").alias("completion"),
     )
-    per_t = rows.groupBy(*FACT_KEY, "arrived_at").agg(F.min(preference).alias("_w"))
+    per_t = rows.groupBy(*DIGEST_KEY, "arrived_at").agg(F.min(preference).alias("_w"))
     per_t = per_t.select(
-        *FACT_KEY,
+        *DIGEST_KEY,
         "arrived_at",
         F.col("_w.completion").alias("order_completion_date"),
         F.col("_w.s").alias("order_status"),
     )
-    cp = change_points(per_t, FACT_KEY, ["arrived_at"], ["order_completion_date", "order_status"])
-    return cp.select(*FACT_KEY, F.col("arrived_at").alias("changed_at"))
+    cp = change_points(per_t, DIGEST_KEY, ["arrived_at"], ["order_completion_date", "order_status"])
+    return cp.select(*DIGEST_KEY, F.col("arrived_at").alias("changed_at"))
 
 
 def _member_changes_by_id(staged: DataFrame, dims: dict[str, DataFrame], spec: MemberSpec) -> DataFrame:
-    ids = dims[spec.table].select(spec.id_col, *spec.key)
-    return member_change_times(staged, spec).join(ids, list(spec.key), "inner").select(spec.id_col, "changed_at")
+    ids = dims[spec.table].select(spec.id_col, spec.digest())
+    return member_change_times(staged, spec).join(ids, spec.digest_col).select(spec.id_col, "changed_at")
 
 
 def changed_orders_since(staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame, watermark: dt.datetime) -> DataFrame:
     """Facts whose own last change or a member's last change is strictly after ``watermark``."""
     f = facts.select("order_id", *FACT_KEY)
-    fact_last = fact_change_times(staged, dims).groupBy(*FACT_KEY).agg(F.max("changed_at").alias("_f"))
-    out = f.join(fact_last, FACT_KEY, "left")
+    fact_last = fact_change_times(staged).groupBy(*DIGEST_KEY).agg(F.max("changed_at").alias("_f"))
+    out = f.join(with_member_ids(fact_last, dims), FACT_KEY, "left")
     for spec, name in ((CUSTOMER, "_u"), (CRAFTSMAN, "_c"), (PRODUCT, "_p")):
         last = _member_changes_by_id(staged, dims, spec).groupBy(spec.id_col).agg(F.max("changed_at").alias(name))
         out = out.join(last, spec.id_col, "left")
@@ -102,7 +97,7 @@ def affected_customer_months(
         return df.where(utc_date("changed_at") == d)
 
     parts = []
-    fact_days = on_day(fact_change_times(staged, dims)).select(*FACT_KEY).distinct()
+    fact_days = with_member_ids(on_day(fact_change_times(staged)).select(*DIGEST_KEY).distinct(), dims)
     parts.append(fact_days.select("customer_id", "order_created_date", F.lit(1).alias("_cause")))
     for rank, spec in ((2, CUSTOMER), (3, CRAFTSMAN), (4, PRODUCT)):
         changed = on_day(_member_changes_by_id(staged, dims, spec)).select(spec.id_col).distinct()
