@@ -14,6 +14,7 @@ from starweave.functions.columns import (
     report_period,
     utc_date,
 )
+from starweave.session import ensure_checkpoint_dir
 
 
 def month_index(period: str | Column) -> Column:
@@ -204,48 +205,61 @@ def customer_age_band_spend(priced: DataFrame, customer_key: tuple[str, ...] = (
 # A basket with more products is paired in several tasks.
 LARGE_BASKET = 2000
 
+_BASKET = ["customer_id", "report_period"]
 
-def _basket_pairs(baskets: DataFrame, basket: list[str], large: int) -> DataFrame:
-    """(product_a, product_b) with product_a < product_b for the products of each basket.
 
-    The products of a large basket are dealt into portions, each of which meets the whole
-    basket in a task of its own; there are as many portions as the basket is times too large.
+def _small_basket_pairs(baskets: DataFrame) -> DataFrame:
+    """(customer_id, product_a, product_b, baskets) with product_a < product_b, each customer paired in one task.
+
+    With a customer's baskets in one place, neither pairing nor counting them moves a pair.
+    """
+    listed = baskets.repartition("customer_id").groupBy(*_BASKET).agg(F.array_sort(F.collect_list("product_id")).alias("products"))
+    first = listed.select("customer_id", "products", F.posexplode("products").alias("at", "product_a"))
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    return _per_customer(first.select("customer_id", "product_a", F.explode(later).alias("product_b")))
+
+
+def _large_basket_pairs(baskets: DataFrame, sizes: DataFrame, large: int) -> DataFrame:
+    """The same rows for customers with large baskets.
+
+    The products of a basket are dealt into portions, each of which meets the whole basket in
+    a task of its own; there are as many portions as the basket is times too large.
     """
-    sized = baskets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy(*basket)))
-    portions = F.ceil(F.col("size") / large).cast("int")
+    sized = baskets.join(sizes, _BASKET).withColumn("portions", F.ceil(F.col("size") / large).cast("int"))
+    dealt = sized.select(*_BASKET, F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "portions").cast("int").alias("portion"))
+    every = F.explode(F.sequence(F.lit(0), F.col("portions") - 1))
+    copied = sized.select(*_BASKET, F.col("product_id").alias("product_b"), every.alias("portion"))
+    return _per_customer(dealt.join(copied, [*_BASKET, "portion"]).where("product_a < product_b"))
 
-    def pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-        a = left.select(*keys, F.col("product_id").alias("product_a"))
-        b = right.select(*keys, F.col("product_id").alias("product_b"))
-        return a.join(b, keys).where("product_a < product_b").select(*basket, "product_a", "product_b")
 
-    small, big = sized.where(F.col("size") <= large), sized.where(F.col("size") > large)
-    dealt = big.withColumn("portion", F.pmod(F.xxhash64("product_id"), portions).cast("int"))
-    copied = big.withColumn("portion", F.explode(F.sequence(F.lit(0), portions - 1)))
-    return pairs(small, small, basket).unionByName(pairs(dealt, copied, [*basket, "portion"]))
+def _per_customer(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("customer_id", "product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 
 def product_co_purchase(facts: DataFrame, min_customers: int = 2, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Product pairs bought together in one customer's month by at least ``min_customers`` customers.
 
-    A basket is a customer's distinct products in one month. Products bought by
-    fewer than ``min_customers`` customers cannot be in any reported pair, so
-    they are dropped before pairing. Most baskets are tiny; one of more than
-    ``large_basket`` products is paired in several tasks, and pair counts are
-    combined map-side before the shuffle.
+    A basket is a customer's distinct products in one month; the baskets are stored once.
+    Products bought by fewer than ``min_customers`` customers cannot be in any reported pair,
+    so they are dropped before pairing. Pairs are counted per customer first, and those counts
+    are combined map-side before the only shuffle of pairs.
     """
+    ensure_checkpoint_dir(facts.sparkSession)
     baskets = facts.select(
         "customer_id", report_period("order_created_date").alias("report_period"), "product_id"
-    ).distinct()
+    ).distinct().checkpoint()
     support = baskets.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("support"), F.count_distinct("customer_id").alias("_buyers")
     )
     eligible = support.where(F.col("_buyers") >= min_customers).select("product_id")
     b = baskets.join(eligible, "product_id", "left_semi")
-    basket = ["customer_id", "report_period"]
-    pairs = _basket_pairs(b, basket, large_basket)
+    sizes = b.groupBy(*_BASKET).agg(F.count(F.lit(1)).alias("size"))
+    large = sizes.where(F.col("size") > large_basket).select("customer_id").distinct()
+    pairs = _small_basket_pairs(b.join(large, "customer_id", "left_anti")).unionByName(
+        _large_basket_pairs(b.join(large, "customer_id", "left_semi"), sizes, large_basket)
+    )
     counted = pairs.groupBy("product_a", "product_b").agg(
-        F.count(F.lit(1)).alias("baskets"), F.count_distinct("customer_id").alias("customers")
+        F.sum("baskets").alias("baskets"), F.count(F.lit(1)).alias("customers")
     )
     s = support.select("product_id", "support")
     out = (

@@ -19,3 +19,12 @@ def test_large_baskets_are_split_without_losing_pairs(spark):
         got = product_co_purchase(facts, large_basket=large_basket).collect()
         assert len(got) == len(want)
         assert {(r.product_a, r.product_b): r.baskets for r in got} == want
+
+
+def test_facts_are_read_once(spark, scratch):
+    rows = [(c, p, dt.date(2024, 1, 3)) for c in (1, 2) for p in (5, 6, 7)]
+    path = f"{scratch}/purchases"
+    spark.createDataFrame(rows, "customer_id long, product_id long, order_created_date date").write.parquet(path)
+    pairs = product_co_purchase(spark.read.parquet(path))
+    assert pairs.inputFiles() == []
+    assert pairs.count() == 3
