@@ -1,10 +1,10 @@
 """Quality scores of documents from a Bradley-Terry model of preference pairs.
 
-A bounded sample of labelled documents gives pairs of a good and a bad text. The
+All labelled documents are compared in pairs of a good and a bad text. The
 model learns one weight per text feature such that the logistic of the feature
 difference predicts which text of a pair is the good one. A document's worth is
-the weighted sum of its features, and the threshold is the quantile of the
-sample's worths that matches the share of bad documents among all labels.
+the weighted sum of its features, and the threshold is the quantile of all labelled
+documents' worths that matches the share of bad ones.
 
 Features come from the whole text alone. The model is a few numbers that travel
 with the scoring function, so scoring is one pass without a shuffle.
@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starweave.llm.rows import sample_per_class
+from starweave.session import ensure_checkpoint_dir
 
 ACCEPT = 0.3
 
@@ -87,47 +87,99 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(worth + np.log(ACCEPT / (1 - ACCEPT)), -500, 500)))
 
 
-def fit_bradley_terry(features: np.ndarray, good: np.ndarray, bad_share: float, pairs: int = 40_000) -> QualityModel:
-    """Learn from random (good, bad) pairs; with one class only, every document is accepted."""
-    width = features.shape[1]
-    if good.all() or not good.any():
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(width), 0.0)
-    mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-    x = ((features - mean) / scale).clip(-8, 8)
-    rng = np.random.default_rng(0)
-    better, worse = x[good], x[~good]
-    difference = better[rng.integers(len(better), size=pairs)] - worse[rng.integers(len(worse), size=pairs)]
-    weights = np.zeros(width)
+# Up to this many documents of a label share a task when pairs are formed.
+_GROUP = 256
+_WIDTH = len(text_features(None))
+
+
+def _pair_sums(groups: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the logistic loss, summed over all pairs of a good and a bad document of each group."""
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(_WIDTH + _WIDTH**2)
+        for batch in batches:
+            for good, bad in zip(batch["good"], batch["bad"], strict=True):
+                better, worse = np.stack(good), np.stack(bad)
+                p = 1 / (1 + np.exp(-np.clip((better @ weights)[:, None] - (worse @ weights), -50, 50)))
+                # Sums over pairs of (better - worse), written as products of whole matrices.
+                total[:_WIDTH] += (p - 1).sum(axis=1) @ better - (p - 1).sum(axis=0) @ worse
+                q = p * (1 - p)
+                cross = better.T @ q @ worse
+                own = (better.T * q.sum(axis=1)) @ better + (worse.T * q.sum(axis=0)) @ worse
+                total[_WIDTH:] += (own - cross - cross.T).ravel()
+        yield pd.DataFrame({"at": range(len(total)), "value": total})
+
+    # A few hundred numbers, however many documents there are.
+    added = groups.mapInPandas(sums, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).collect()
+    total = np.zeros(_WIDTH + _WIDTH**2)
+    for r in added:
+        total[r["at"]] = r["value"]
+    return total[:_WIDTH], total[_WIDTH:].reshape(_WIDTH, _WIDTH)
+
+
+def _quantile(worths: DataFrame, count: int) -> float:
+    """A value that ``count`` of the column ``worth`` don't exceed, from counts alone.
+
+    Each pass counts the values in a thousand parts of the range that is left.
+    """
+    low, high = worths.agg(F.min("worth"), F.max("worth")).first()
+    below = 0
+    while high - low > 1e-9 * max(1.0, abs(low), abs(high)):
+        step = (high - low) / 1000
+        part = F.least(F.floor((F.col("worth") - low) / step), F.lit(999)).alias("part")
+        inside = worths.where((F.col("worth") >= low) & (F.col("worth") <= high))
+        for r in sorted(inside.groupBy(part).agg(F.count(F.lit(1)).alias("n")).collect()):
+            if below + r["n"] >= count:
+                low, high = low + r["part"] * step, low + (r["part"] + 1) * step
+                break
+            below += r["n"]
+        else:
+            break
+    return float(low + high) / 2
+
+
+def fit_bradley_terry(labelled: DataFrame) -> QualityModel:
+    """Learn from every row of ``labelled`` (doc_id, label 1 or 0, features x); with one label only, all is accepted.
+
+    Documents are dealt into groups by a hash of their id, and each good document of a group is
+    compared with each bad one. The threshold is the quantile of all worths at the share of bad documents.
+    """
+    array = [F.col("x")[i] for i in range(_WIDTH)]
+    moments = [f(c) for c in array for f in (F.avg, F.stddev_pop)]
+    n, n_good, *found = labelled.agg(F.count(F.lit(1)), F.sum("label"), *moments).first()
+    if not n or n_good in (0, n):
+        return QualityModel(np.zeros(_WIDTH), np.ones(_WIDTH), np.zeros(_WIDTH), 0.0)
+    mean, scale = np.array(found[::2]), np.array(found[1::2]) + 1e-6
+    scaled = F.array(*[F.greatest(F.lit(-8.0), F.least(F.lit(8.0), (c - float(m)) / float(s))) for c, m, s in zip(array, mean, scale, strict=True)])
+    rows = labelled.select("doc_id", "label", scaled.alias("x"))
+    # The rarer label sets the number of groups, so that every group has documents of both.
+    rarer = min(n_good, n - n_good)
+    groups = max(1, rarer // 32, n // (32 * _GROUP))
+    dealt = F.pmod(F.xxhash64("doc_id", F.lit("pairs")), F.lit(groups)).alias("dealt")
+    sides = [F.collect_list(F.when(F.col("label") == label, F.col("x"))).alias(name) for label, name in ((1, "good"), (0, "bad"))]
+    paired = rows.groupBy(dealt).agg(*sides).where((F.size("good") > 0) & (F.size("bad") > 0)).checkpoint()
+    pairs = paired.agg(F.sum(F.size("good").cast("long") * F.size("bad"))).first()[0] or 1
+    weights = np.zeros(_WIDTH)
     for _ in range(30):  # Newton steps on the penalised logistic loss
-        p = 1 / (1 + np.exp(-np.clip(difference @ weights, -50, 50)))
-        gradient = difference.T @ (p - 1) / pairs + 1e-3 * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / pairs + 1e-3 * np.eye(width)
-        weights -= np.linalg.solve(curvature, gradient)
-    worth = x @ weights
-    # The sample is balanced, so each class counts by its share among all labels.
-    importance = np.where(good, (1 - bad_share) / good.sum(), bad_share / (~good).sum())
-    order = np.argsort(worth)
-    below = np.searchsorted(np.cumsum(importance[order]), bad_share)
-    cut = order[min(below, len(order) - 1)]
-    after = order[min(below + 1, len(order) - 1)]
-    return QualityModel(mean, scale, weights, float(worth[cut] + worth[after]) / 2)
-
-
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 4_000) -> QualityModel:
-    """Fit on at most about ``per_class`` documents of each label.
+        gradient, curvature = _pair_sums(paired, weights)
+        step = np.linalg.solve(curvature / pairs + 1e-3 * np.eye(_WIDTH), gradient / pairs + 1e-3 * weights)
+        weights -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    worth = sum((F.col("x")[i] * float(w) for i, w in enumerate(weights)), F.lit(0.0))
+    return QualityModel(mean, scale, weights, _quantile(rows.select(worth.alias("worth")), n - n_good))
+
+
+def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; other values are left out.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
-    sample, sizes = sample_per_class(known, per_class)
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("label"))
     to_features = F.pandas_udf(lambda texts: pd.Series([text_features(t).tolist() for t in texts]), "array<double>")
-    # The sample is bounded by its parameter, so it may be broadcast and its features collected.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", to_features("text").alias("x"))
-    found = rows.toPandas()
-    if found.empty:
-        return fit_bradley_terry(text_features(None)[None, :], np.array([True]), 0.0)
-    bad_share = sizes.get(0, 0) / max(1, sum(sizes.values()))
-    return fit_bradley_terry(np.array(found["x"].tolist()), (found["label"] == 1).to_numpy(), bad_share)
+    # Texts become a few numbers before anything is shuffled.
+    ensure_checkpoint_dir(docs.sparkSession)
+    return fit_bradley_terry(docs.select("doc_id", to_features("text").alias("x")).join(known, "doc_id").checkpoint())
 
 
 def quality_score(model: QualityModel, text: Column) -> Column:
