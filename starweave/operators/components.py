@@ -15,19 +15,24 @@ from pyspark.sql import functions as F
 
 from starweave.session import ensure_checkpoint_dir
 
+# A task takes about this many edges.
+TASK_EDGES = 200_000
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     smallest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
     larger = both.where(F.col("b") > F.col("a"))
-    return larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    linked = larger.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return linked.coalesce(tasks).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where(F.col("a") != F.col("b"))
     smallest = down.groupBy("a").agg(F.min("b").alias("low"))
     moved = down.join(smallest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return moved.unionByName(smallest.select("a", F.col("low").alias("b"))).where(F.col("a") != F.col("b")).distinct()
+    linked = moved.unionByName(smallest.select("a", F.col("low").alias("b"))).where(F.col("a") != F.col("b"))
+    return linked.coalesce(tasks).distinct().coalesce(tasks)
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -51,7 +56,8 @@ def component_stars(edges: DataFrame) -> DataFrame:
     current = edges.select("a", "b").where(F.col("a") != F.col("b")).distinct().checkpoint(eager=True)
     before = _signature(current)
     while before[0]:
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        tasks = 1 + before[0] // TASK_EDGES
+        current = _small_star(_large_star(current.coalesce(tasks), tasks), tasks).checkpoint(eager=True)
         after = _signature(current)
         if after == before:
             break

@@ -2,7 +2,7 @@
 
 import random
 
-from starweave.operators.components import connected_components
+from starweave.operators.components import component_stars, connected_components
 
 
 def brute_force(nodes, edges):
@@ -32,3 +32,14 @@ def test_components_match_union_find(spark):
 def test_no_edges_leaves_every_node_alone(spark):
     got = connected_components(spark.createDataFrame([(3,), (9,)], "node long"), spark.createDataFrame([], "a long, b long"))
     assert {r.node: r.label for r in got.collect()} == {3: 3, 9: 9}
+
+
+def test_few_edges_take_few_tasks(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(0, 40, 2)], "a long, b long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        stars = component_stars(edges)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert stars.count() == 20
+    assert stars.rdd.getNumPartitions() == 1
