@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starweave.functions.columns import report_period, utc_date
@@ -42,32 +42,32 @@ def fact_change_times(staged: DataFrame) -> DataFrame:
         F.col("order_status").alias("s"),
         F.col("order_completion_date").alias("completion"),
     )
-    per_t = rows.groupBy(*DIGEST_KEY, "arrived_at").agg(F.min(preference).alias("_w"))
-    per_t = per_t.select(
-        *DIGEST_KEY,
-        "arrived_at",
-        F.col("_w.completion").alias("order_completion_date"),
-        F.col("_w.s").alias("order_status"),
-    )
-    cp = change_points(per_t, DIGEST_KEY, ["arrived_at"], ["order_completion_date", "order_status"])
-    return cp.select(*DIGEST_KEY, F.col("arrived_at").alias("changed_at"))
+    # A fact has few deliveries, so they meet once and stay together for all that follows.
+    per_t = rows.repartition(*DIGEST_KEY).groupBy(*DIGEST_KEY, "arrived_at").agg(F.min(preference).alias("_w"))
+    before = F.lag("_w").over(Window.partitionBy(*DIGEST_KEY).orderBy(F.col("arrived_at").asc_nulls_first()))
+    same = F.col("_w.completion").eqNullSafe(F.col("_b.completion")) & F.col("_w.s").eqNullSafe(F.col("_b.s"))
+    changed = per_t.withColumn("_b", before).where(F.col("_b").isNull() | ~same)
+    return changed.select(*DIGEST_KEY, F.col("arrived_at").alias("changed_at"))
 
 
-def _member_changes_by_id(staged: DataFrame, dims: dict[str, DataFrame], spec: MemberSpec) -> DataFrame:
+def _member_changes_by_id(staged: DataFrame, dims: dict[str, DataFrame], spec: MemberSpec, when: Column) -> DataFrame:
+    """(member id, changed_at) of the member changes at the times that ``when`` accepts."""
     ids = dims[spec.table].select(spec.id_col, spec.digest())
-    return member_change_times(staged, spec).join(ids, spec.digest_col).select(spec.id_col, "changed_at")
+    return member_change_times(staged, spec).where(when).join(ids, spec.digest_col).select(spec.id_col, "changed_at")
 
 
 def changed_orders_since(staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame, watermark: dt.datetime) -> DataFrame:
     """Facts whose own last change or a member's last change is strictly after ``watermark``."""
+    wm = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
+    # Changes up to the watermark decide nothing, so they are left out before rows are joined.
+    since = F.col("changed_at") > wm
     f = facts.select("order_id", *FACT_KEY)
-    fact_last = fact_change_times(staged).groupBy(*DIGEST_KEY).agg(F.max("changed_at").alias("_f"))
+    fact_last = fact_change_times(staged).where(since).groupBy(*DIGEST_KEY).agg(F.max("changed_at").alias("_f"))
     out = f.join(with_member_ids(fact_last, dims), FACT_KEY, "left")
     for spec, name in ((CUSTOMER, "_u"), (CRAFTSMAN, "_c"), (PRODUCT, "_p")):
-        last = _member_changes_by_id(staged, dims, spec).groupBy(spec.id_col).agg(F.max("changed_at").alias(name))
+        last = _member_changes_by_id(staged, dims, spec, since).groupBy(spec.id_col).agg(F.max("changed_at").alias(name))
         out = out.join(last, spec.id_col, "left")
     last_change = F.greatest("_f", "_u", "_c", "_p")
-    wm = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
     return out.where(last_change > wm).select(
         "order_id",
         "customer_id",
@@ -93,14 +93,12 @@ def affected_customer_months(
         "customer_id", "craftsman_id", "product_id", "order_created_date"
     )
 
-    def on_day(df: DataFrame) -> DataFrame:
-        return df.where(utc_date("changed_at") == d)
-
+    on_day = utc_date("changed_at") == d
     parts = []
-    fact_days = with_member_ids(on_day(fact_change_times(staged)).select(*DIGEST_KEY).distinct(), dims)
+    fact_days = with_member_ids(fact_change_times(staged).where(on_day).select(*DIGEST_KEY).distinct(), dims)
     parts.append(fact_days.select("customer_id", "order_created_date", F.lit(1).alias("_cause")))
     for rank, spec in ((2, CUSTOMER), (3, CRAFTSMAN), (4, PRODUCT)):
-        changed = on_day(_member_changes_by_id(staged, dims, spec)).select(spec.id_col).distinct()
+        changed = _member_changes_by_id(staged, dims, spec, on_day).select(spec.id_col).distinct()
         hit = loaded.join(changed, spec.id_col, "left_semi")
         parts.append(hit.select("customer_id", "order_created_date", F.lit(rank).alias("_cause")))
     allp = reduce(DataFrame.unionByName, parts).select(

@@ -28,6 +28,10 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_the_deliveries_of_a_fact_are_shuffled_once(spark):
+    assert plan(changes.fact_change_times(numbered(spark))).count("Exchange") == 1
+
+
 def test_a_micro_batch_is_read_once_for_all_feeds(spark, monkeypatch, scratch):
     batch = numbered(spark)
     held = []
