@@ -78,6 +78,25 @@ def changed_orders_since(staged: DataFrame, dims: dict[str, DataFrame], facts: D
     )
 
 
+# A day with more facts or members than this doesn't narrow the rows down.
+FEW_KEYS = 200_000
+
+
+def _delivered_on(staged: DataFrame, key: list[str], day: Column) -> DataFrame:
+    """Staged rows of all days whose fact or member, named by the digests in ``key``, has a delivery on ``day``.
+
+    Nothing else can change on that day. With very many such keys all rows are returned.
+    """
+    specs = [spec for spec in (CRAFTSMAN, PRODUCT, CUSTOMER) if spec.digest_col in key]
+    digests = [spec.digest() for spec in specs]
+    others = [c for c in key if c not in {spec.digest_col for spec in specs}]
+    keys = staged.where(utc_date("arrived_at") == day).select(*digests, *others).distinct()
+    if len(keys.take(FEW_KEYS + 1)) > FEW_KEYS:
+        return staged
+    named = staged.select("*", *digests)
+    return named.join(F.broadcast(keys), key, "left_semi").select(*staged.columns)
+
+
 def affected_customer_months(
     staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame, day: dt.date
 ) -> DataFrame:
@@ -95,10 +114,11 @@ def affected_customer_months(
 
     on_day = utc_date("changed_at") == d
     parts = []
-    fact_days = with_member_ids(fact_change_times(staged).where(on_day).select(*DIGEST_KEY).distinct(), dims)
+    fact_days = with_member_ids(fact_change_times(_delivered_on(staged, DIGEST_KEY, d)).where(on_day).select(*DIGEST_KEY).distinct(), dims)
     parts.append(fact_days.select("customer_id", "order_created_date", F.lit(1).alias("_cause")))
     for rank, spec in ((2, CUSTOMER), (3, CRAFTSMAN), (4, PRODUCT)):
-        changed = _member_changes_by_id(staged, dims, spec, on_day).select(spec.id_col).distinct()
+        delivered = _delivered_on(staged, [spec.digest_col], d)
+        changed = _member_changes_by_id(delivered, dims, spec, on_day).select(spec.id_col).distinct()
         hit = loaded.join(changed, spec.id_col, "left_semi")
         parts.append(hit.select("customer_id", "order_created_date", F.lit(rank).alias("_cause")))
     allp = reduce(DataFrame.unionByName, parts).select(

@@ -32,6 +32,13 @@ def test_the_deliveries_of_a_fact_are_shuffled_once(spark):
     assert plan(changes.fact_change_times(numbered(spark))).count("Exchange") == 1
 
 
+def test_only_what_was_delivered_on_a_day_is_looked_at(spark):
+    staged = numbered(spark)
+    again = staged.where("order_id = 3").withColumn("arrived_at", F.lit("1970-01-10").cast("timestamp_ntz"))
+    found = changes._delivered_on(staged.unionByName(again), [CUSTOMER.digest_col], F.lit(dt.date(1970, 1, 10)))
+    assert sorted(r.order_id for r in found.collect()) == [3, 3, 9]
+
+
 def test_a_micro_batch_is_read_once_for_all_feeds(spark, monkeypatch, scratch):
     batch = numbered(spark)
     held = []
