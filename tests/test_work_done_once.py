@@ -39,6 +39,11 @@ def test_only_what_was_delivered_on_a_day_is_looked_at(spark):
     assert sorted(r.order_id for r in found.collect()) == [3, 3, 9]
 
 
+def test_a_table_is_checked_in_one_pass(spark):
+    checked = quality.table_violations(numbered(spark), ["order_id", "customer_name"], ["order_id"])
+    assert plan(checked).count("Range (") == 1
+
+
 def test_cohorts_need_no_customer_ids(spark, monkeypatch):
     monkeypatch.setattr(Star, "customers", property(lambda star: 1 / 0))
     assert not queries.customer_cohort_retention(spark, data_dir("sf0.001")).isEmpty()
