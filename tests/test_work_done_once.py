@@ -49,6 +49,11 @@ def test_cohorts_need_no_customer_ids(spark, monkeypatch):
     assert not queries.customer_cohort_retention(spark, data_dir("sf0.001")).isEmpty()
 
 
+def test_price_changes_need_no_fact_ids(spark, monkeypatch):
+    monkeypatch.setattr(Star, "facts", property(lambda star: 1 / 0))
+    assert "orders" in queries.product_price_changes(spark, data_dir("sf0.001")).columns
+
+
 def test_a_micro_batch_is_read_once_for_all_feeds(spark, monkeypatch, scratch):
     batch = numbered(spark)
     held = []
