@@ -6,14 +6,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from table_rows import data_dir
 
 from starweave.operators import changes, quality
 from starweave.operators.dimensions import CUSTOMER
 from starweave.plans import queries, warehouse
 from starweave.plans.star import Star
 from starweave.schemas import STAGING_SCHEMA
-from starweave.sources.feeds import read_feeds
 from starweave.streaming import refresh
 
 
@@ -46,17 +44,22 @@ def test_a_table_is_checked_in_one_pass(spark):
 
 def test_cohorts_need_no_customer_ids(spark, monkeypatch):
     monkeypatch.setattr(Star, "customers", property(lambda star: 1 / 0))
-    assert not queries.customer_cohort_retention(spark, data_dir("sf0.001")).isEmpty()
+    monkeypatch.setattr(queries, "_star", lambda *_: Star(numbered(spark)))
+    assert [tuple(r)[1:] for r in queries.customer_cohort_retention(spark, "").collect()] == [(0, 20, 20, 1.0)]
 
 
 def test_price_changes_need_no_fact_ids(spark, monkeypatch):
+    staged = numbered(spark).withColumns({c: F.lit("cup") for c in ("product_name", "product_description")})
     monkeypatch.setattr(Star, "facts", property(lambda star: 1 / 0))
-    assert "orders" in queries.product_price_changes(spark, data_dir("sf0.001")).columns
+    monkeypatch.setattr(queries, "_star", lambda *_: Star(staged))
+    assert [r.orders for r in queries.product_price_changes(spark, "").collect()] == [1] * 20
 
 
 def test_a_micro_batch_is_read_once_for_all_feeds(spark, monkeypatch, scratch):
     batch = numbered(spark)
     held = []
+    monkeypatch.setattr(refresh, "split_feeds", lambda rows, linked: rows)
+    monkeypatch.setattr(refresh.staging, "stage_order_feeds", lambda rows: rows)
     monkeypatch.setattr(warehouse, "load_delivery_batch", lambda *args: held.append(batch.storageLevel.useMemory))
-    refresh._load_micro_batch(spark, batch, read_feeds(spark, data_dir("sf0.001")), scratch + "/read-once", "1", None)
+    refresh._load_micro_batch(spark, batch, None, scratch + "/read-once", "1", None)
     assert held == [True] and not batch.storageLevel.useMemory
