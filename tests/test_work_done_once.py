@@ -7,9 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.operators import changes, quality
+from starweave.operators import changes, dimensions, quality
 from starweave.operators.dimensions import CUSTOMER
-from starweave.plans import queries, warehouse
+from starweave.plans import mart, queries, warehouse
 from starweave.plans.star import Star
 from starweave.schemas import STAGING_SCHEMA
 from starweave.streaming import refresh
@@ -63,3 +63,24 @@ def test_a_micro_batch_is_read_once_for_all_feeds(spark, monkeypatch, scratch):
     monkeypatch.setattr(warehouse, "load_delivery_batch", lambda *args: held.append(batch.storageLevel.useMemory))
     refresh._load_micro_batch(spark, batch, None, scratch + "/read-once", "1", None)
     assert held == [True] and not batch.storageLevel.useMemory
+
+
+def counting(spark, function, column, kind):
+    """``function`` with a count of how often the rows of its result are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        seen.add(1)
+        return value
+
+    return seen, lambda *args: (out := function(*args)).withColumn(column, F.udf(counted, kind)(column)).select(*out.columns)
+
+
+def test_members_and_report_rows_are_computed_once(spark, scratch, monkeypatch):
+    members, candidates = counting(spark, dimensions.member_candidates, "last_arrived_at", "timestamp_ntz")
+    rows, recompute = counting(spark, mart.recompute_groups, "count_order", "long")
+    monkeypatch.setattr(dimensions, "member_candidates", candidates)
+    monkeypatch.setattr(mart, "recompute_groups", recompute)
+    wh = warehouse.load_warehouse(spark, numbered(spark), scratch + "/computed-once", 3650, after_batch=mart.refresh_customer_mart)
+    assert sorted(r.id for r in mart.mart(wh).collect()) == list(range(1, 21))
+    assert (members.value, rows.value) == (3 * 20, 20)
