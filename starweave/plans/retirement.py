@@ -66,9 +66,11 @@ def retire_superseded_facts(wh: Warehouse, staged: DataFrame, hook=_no_hook) ->
 
     ``staged`` holds the deliveries that the star was loaded from. ``hook(step)`` is called after each write.
     """
+    staged = staged.persist()
     found = quality.superseded_facts(staged, wh.dims(), wh.facts()).select(*RETIRED_SCHEMA.names)
     known = retired_facts(wh)
     added = found.join(known.select("order_id"), "order_id", "left_anti").select(*RETIRED_SCHEMA.names).checkpoint()
+    staged.unpersist()
     if not added.isEmpty():
         wh.store.replace(RETIRED, known.unionByName(added))
         hook("retired_facts")

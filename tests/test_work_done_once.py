@@ -84,3 +84,14 @@ def test_members_and_report_rows_are_computed_once(spark, scratch, monkeypatch):
     wh = warehouse.load_warehouse(spark, numbered(spark), scratch + "/computed-once", 3650, after_batch=mart.refresh_customer_mart)
     assert sorted(r.id for r in mart.mart(wh).collect()) == list(range(1, 21))
     assert (members.value, rows.value) == (3 * 20, 20)
+
+
+def test_only_orders_that_moved_to_another_fact_are_traced(spark, monkeypatch):
+    staged = numbered(spark)
+    moved = staged.where("order_id = 3").withColumns({"customer_name": F.lit("new"), "arrived_at": F.lit("1970-02-01").cast("timestamp_ntz")})
+    star = Star(staged.unionByName(moved))
+    dims, facts, traced, with_ids = star.dims, star.facts, [], quality.with_member_ids
+    monkeypatch.setattr(quality, "with_member_ids", lambda rows, dims: traced.append(rows.count()) or with_ids(rows, dims))
+    gone = quality.superseded_facts(star.staged, dims, facts).collect()
+    assert [(r.order_created_date, r.source_orders) for r in gone] == [(dt.date(1970, 1, 4), 1)] and gone[0].replaced_by != gone[0].order_id
+    assert traced == [2]
