@@ -29,25 +29,27 @@ def _orders(facts: DataFrame) -> DataFrame:
 
 
 def cross_source_customers(staged: DataFrame, customers: DataFrame, facts: DataFrame) -> DataFrame:
-    """Members whose staged rows come from at least two sources."""
-    sm = staged_members(staged, customers)
-    agg = sm.groupBy("customer_id").agg(
-        F.count_distinct("source").cast("int").alias("sources"),
-        F.count_distinct("source", "source_customer_id").alias("source_ids"),
+    """Members whose staged rows come from at least two sources.
+
+    ``facts`` name their customer by the digest of the natural key. Rows are counted by it too, so that
+    only the members found, not their deliveries and facts, are joined with the dimension.
+    """
+    digest = CUSTOMER.digest_col
+    rows = staged.where(CUSTOMER.key_present()).select(CUSTOMER.digest(), "source", F.col("customer_id").alias("source_customer_id"))
+    agg = rows.distinct().groupBy(digest).agg(
+        F.size(F.collect_set("source")).alias("sources"),
+        F.count_if(F.col("source").isNotNull() & F.col("source_customer_id").isNotNull()).alias("source_ids"),
     )
-    multi = agg.where(F.col("sources") >= 2)
-    c = customers.select("customer_id", "customer_name", "customer_email")
-    return (
-        multi.join(c, "customer_id", "inner")
-        .join(_orders(facts), "customer_id", "left")
-        .select(
-            "customer_id",
-            "customer_name",
-            "customer_email",
-            "sources",
-            "source_ids",
-            F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
-        )
+    orders = facts.groupBy(digest).agg(F.count(F.lit(1)).alias("orders"))
+    found = agg.where(F.col("sources") >= 2).join(orders, digest, "left")
+    members = customers.select("customer_id", "customer_name", "customer_email", CUSTOMER.digest())
+    return found.join(members, digest).select(
+        "customer_id",
+        "customer_name",
+        "customer_email",
+        "sources",
+        "source_ids",
+        F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
     )
 
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starweave.operators import changes, dimensions, quality
+from starweave.operators import changes, dimensions, identity, quality
 from starweave.operators.dimensions import CUSTOMER
 from starweave.plans import mart, queries, warehouse
 from starweave.plans.star import Star
@@ -95,3 +95,11 @@ def test_only_orders_that_moved_to_another_fact_are_traced(spark, monkeypatch):
     gone = quality.superseded_facts(star.staged, dims, facts).collect()
     assert [(r.order_created_date, r.source_orders) for r in gone] == [(dt.date(1970, 1, 4), 1)] and gone[0].replaced_by != gone[0].order_id
     assert traced == [2]
+
+
+def test_customers_of_several_sources_are_counted_before_they_are_joined(spark):
+    staged = numbered(spark)
+    again = staged.where("order_id IN (3, 4)").withColumns({"source": F.lit(99), "customer_id": F.lit(7).cast("long")})
+    star = Star(staged.unionByName(again))
+    found = identity.cross_source_customers(star.staged, star.customers, star.natural_priced(with_type=False))
+    assert sorted((r.customer_name, r.sources, r.source_ids, r.orders) for r in found.collect()) == [("3", 2, 2, 1), ("4", 2, 2, 1)]
