@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from starweave.operators import changes, dimensions, identity, quality
 from starweave.operators.dimensions import CUSTOMER
-from starweave.plans import mart, queries, warehouse
+from starweave.plans import mart, queries, type2, warehouse
 from starweave.plans.star import Star
 from starweave.schemas import STAGING_SCHEMA
 from starweave.streaming import refresh
@@ -103,3 +103,12 @@ def test_customers_of_several_sources_are_counted_before_they_are_joined(spark):
     star = Star(staged.unionByName(again))
     found = identity.cross_source_customers(star.staged, star.customers, star.natural_priced(with_type=False))
     assert sorted((r.customer_name, r.sources, r.source_ids, r.orders) for r in found.collect()) == [("3", 2, 2, 1), ("4", 2, 2, 1)]
+
+
+def test_versions_are_not_joined_through_the_driver(spark, scratch):
+    staged = numbered(spark)
+    wh = warehouse.load_warehouse(
+        spark, staged, scratch + "/versions", 3650, after_batch=lambda loaded: type2.extend_histories(loaded, staged)
+    )
+    joined = type2.facts_with_versions(wh)
+    assert joined.count() == 20 and "Broadcast" not in plan(joined)
