@@ -22,15 +22,20 @@ from starweave.operators.facts import DIGEST_KEY, FACT_KEY, with_digests, with_m
 from starweave.operators.history import change_points
 
 
-def member_change_times(staged: DataFrame, spec: MemberSpec) -> DataFrame:
-    """(digest of the natural key, changed_at) for every time a member is created or its attributes change."""
+def member_change_times(staged: DataFrame, spec: MemberSpec, since: Column | None = None) -> DataFrame:
+    """(digest of the natural key, changed_at) for every time a member is created or its attributes change.
+
+    With ``since`` only changes after that time are listed. All earlier deliveries of a member then
+    count as one, its state at that time, which most tasks find before any row is shuffled.
+    """
     rows = staged.where(spec.key_present()).select(spec.digest(), "arrived_at", *spec.attrs)
-    per_t = rows.groupBy(spec.digest_col, "arrived_at").agg(
-        F.max(F.struct(*[F.col(a) for a in spec.attrs])).alias("_w")
-    )
-    per_t = per_t.select(spec.digest_col, "arrived_at", *[F.col(f"_w.{a}").alias(a) for a in spec.attrs])
+    at = F.col("arrived_at")
+    state = F.max(F.struct("arrived_at", *spec.attrs)).alias("_w")
+    per_t = rows.groupBy(spec.digest_col, (at if since is None else F.when(at > since, at)).alias("_at")).agg(state)
+    per_t = per_t.select(spec.digest_col, *[F.col(f"_w.{c}").alias(c) for c in ("arrived_at", *spec.attrs)])
     cp = change_points(per_t, [spec.digest_col], ["arrived_at"], list(spec.attrs))
-    return cp.select(spec.digest_col, F.col("arrived_at").alias("changed_at"))
+    found = cp.select(spec.digest_col, F.col("arrived_at").alias("changed_at"))
+    return found if since is None else found.where(F.col("changed_at") > since)
 
 
 def fact_change_times(staged: DataFrame) -> DataFrame:
@@ -50,23 +55,27 @@ def fact_change_times(staged: DataFrame) -> DataFrame:
     return changed.select(*DIGEST_KEY, F.col("arrived_at").alias("changed_at"))
 
 
-def _member_changes_by_id(staged: DataFrame, dims: dict[str, DataFrame], spec: MemberSpec, when: Column) -> DataFrame:
-    """(member id, changed_at) of the member changes at the times that ``when`` accepts."""
-    ids = dims[spec.table].select(spec.id_col, spec.digest())
-    return member_change_times(staged, spec).where(when).join(ids, spec.digest_col).select(spec.id_col, "changed_at")
+def _with_id(changes: DataFrame, dims: dict[str, DataFrame], spec: MemberSpec) -> DataFrame:
+    """Member changes with the surrogate id in place of the digest."""
+    return changes.join(dims[spec.table].select(spec.id_col, spec.digest()), spec.digest_col).drop(spec.digest_col)
 
 
-def changed_orders_since(staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame, watermark: dt.datetime) -> DataFrame:
-    """Facts whose own last change or a member's last change is strictly after ``watermark``."""
+def changed_orders_since(
+    staged: DataFrame, dims: dict[str, DataFrame], facts: DataFrame, watermark: dt.datetime, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Facts whose own last change or a member's last change is strictly after ``watermark``.
+
+    ``keep`` names further columns of the facts to return.
+    """
     wm = F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
     # Changes up to the watermark decide nothing, so they are left out before rows are joined.
     since = F.col("changed_at") > wm
-    f = facts.select("order_id", *FACT_KEY)
+    f = facts.select("order_id", *FACT_KEY, *[c for c in keep if c not in FACT_KEY])
     fact_last = fact_change_times(staged).where(since).groupBy(*DIGEST_KEY).agg(F.max("changed_at").alias("_f"))
     out = f.join(with_member_ids(fact_last, dims), FACT_KEY, "left")
     for spec, name in ((CUSTOMER, "_u"), (CRAFTSMAN, "_c"), (PRODUCT, "_p")):
-        last = _member_changes_by_id(staged, dims, spec, since).groupBy(spec.id_col).agg(F.max("changed_at").alias(name))
-        out = out.join(last, spec.id_col, "left")
+        last = member_change_times(staged, spec, wm).groupBy(spec.digest_col).agg(F.max("changed_at").alias(name))
+        out = out.join(_with_id(last, dims, spec), spec.id_col, "left")
     last_change = F.greatest("_f", "_u", "_c", "_p")
     return out.where(last_change > wm).select(
         "order_id",
@@ -75,6 +84,7 @@ def changed_orders_since(staged: DataFrame, dims: dict[str, DataFrame], facts: D
         "product_id",
         report_period("order_created_date").alias("report_period"),
         last_change.alias("last_change"),
+        *keep,
     )
 
 
@@ -118,7 +128,7 @@ def affected_customer_months(
     parts.append(fact_days.select("customer_id", "order_created_date", F.lit(1).alias("_cause")))
     for rank, spec in ((2, CUSTOMER), (3, CRAFTSMAN), (4, PRODUCT)):
         delivered = _delivered_on(staged, [spec.digest_col], d)
-        changed = _member_changes_by_id(delivered, dims, spec, on_day).select(spec.id_col).distinct()
+        changed = _with_id(member_change_times(delivered, spec).where(on_day).select(spec.digest_col).distinct(), dims, spec)
         hit = loaded.join(changed, spec.id_col, "left_semi")
         parts.append(hit.select("customer_id", "order_created_date", F.lit(rank).alias("_cause")))
     allp = reduce(DataFrame.unionByName, parts).select(

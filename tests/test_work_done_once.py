@@ -112,3 +112,13 @@ def test_versions_are_not_joined_through_the_driver(spark, scratch):
     )
     joined = type2.facts_with_versions(wh)
     assert joined.count() == 20 and "Broadcast" not in plan(joined)
+
+
+def test_deliveries_before_the_watermark_count_as_one(spark, monkeypatch):
+    keys = [c for spec in dimensions.MEMBER_SPECS for c in spec.key]
+    star = Star(numbered(spark).withColumns({c: F.lit("1").cast(dict(numbered(spark).dtypes)[c]) for c in keys}))
+    compared, change_points = [], changes.change_points
+    monkeypatch.setattr(changes, "change_points", lambda rows, *args: compared.append(rows.count()) or change_points(rows, *args))
+    found = changes.changed_orders_since(star.staged, star.dims, star.facts, dt.datetime(1970, 1, 18), keep=("order_status",))
+    assert sorted((int(r.order_status), r.last_change.day) for r in found.collect()) == [(i, 20) for i in range(20)]
+    assert compared == [3, 3, 3]
